@@ -450,3 +450,12 @@ SELECT sheet, holder_id, platform,
   count(*) FILTER (WHERE entry_time IS NULL OR ({_day_first_sql('entry_time')}) IS NULL) AS bad_dates,
   count(*) FILTER (WHERE entry_time IS NOT NULL AND same_text > 1) AS repeated_dates
 FROM r GROUP BY sheet, holder_id, platform"""
+
+
+PENSION_END_TO_END_SQL = f"""WITH {PERFORMANCE_CTE}
+SELECT *, replace(lower(platform), ' ', '_') AS platform_slug FROM performance"""
+
+PARTITIONED_WRITE_SQL = f"""WITH {PERFORMANCE_CTE}
+SELECT holder_id, platform, replace(lower(platform), ' ', '_') AS platform_slug, count(*) AS rows_written,
+  min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM performance GROUP BY holder_id, platform"""

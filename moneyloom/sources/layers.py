@@ -25,11 +25,11 @@ from moneyloom.functions.formatting import platform_slug
 
 COMMIT_MARKER = "_SUCCESS"
 VERSION_PREFIX = "version="
-STAMP_FORMAT = "%Y%m%d_%H%M%S"
+STAMP_FORMAT = "%Y%m%d_%H%M%S_%f"
 
 
 def new_stamp(now: _dt.datetime | None = None) -> str:
-    """A run stamp ``%Y%m%d_%H%M%S``; stamps sort as text in time order."""
+    """A run stamp ``%Y%m%d_%H%M%S_%f``; stamps sort as text in time order."""
     return (now or _dt.datetime.now()).strftime(STAMP_FORMAT)
 
 
@@ -136,8 +136,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
 
     It is the folder the session names in ``spark.checkpoint.dir`` (or the one
-    set with ``SparkContext.setCheckpointDir``); a session without one cannot
-    run jobs that write intermediate tables.
+    set with ``SparkContext.setCheckpointDir``).  Without one, written tables go
+    under the session's warehouse folder, where managed tables live.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -146,7 +146,7 @@ def shared_work_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        path = spark.conf.get("spark.sql.warehouse.dir") + "/moneyloom-work"
     return path
 
 
