@@ -35,6 +35,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _fail(message: Column, data_type: str, after_selection: bool = False) -> Column:
+    """Raise ``message`` when evaluated.
+
+    With ``after_selection`` the branch is guarded by the always-true
+    ``spark_partition_id() >= 0``.  That makes it nondeterministic, which stops
+    Catalyst from pushing filters that mention the parsed column below earlier
+    row selections (a newest-landing join, a platform filter), so only rows
+    that reach the parse can fail the job.  It also stops other filters from
+    passing the projection, so parsers that run on every raw row leave it off.
+    """
+    if after_selection:
+        return F.when(F.spark_partition_id() >= 0, F.raise_error(message)).cast(data_type)
+    return F.raise_error(message).cast(data_type)
+
+
 def is_blank(c: Column | str) -> Column:
     """True for null text or text made only of white space."""
     c = _col(c)
@@ -82,7 +97,7 @@ def statement_datetime(c: Column | str, what: str = "transaction_datetime") -> C
     parsed = try_statement_datetime(c)
     return (
         F.when(is_blank(c), F.lit(None).cast("timestamp_ntz"))
-        .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"malformed {what}: "), c)).cast("timestamp_ntz"))
+        .when(parsed.isNull(), _fail(F.concat(F.lit(f"malformed {what}: "), c), "timestamp_ntz"))
         .otherwise(parsed)
     )
 
@@ -111,7 +126,7 @@ def day_first_timestamp(c: Column | str, what: str = "entry_time") -> Column:
     parsed = try_day_first(c)
     return (
         F.when(is_blank(c), F.lit(None).cast("timestamp_ntz"))
-        .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c)).cast("timestamp_ntz"))
+        .when(parsed.isNull(), _fail(F.concat(F.lit(f"unreadable {what}: "), c), "timestamp_ntz", after_selection=True))
         .otherwise(parsed)
     )
 
