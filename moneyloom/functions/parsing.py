@@ -25,6 +25,20 @@ DAY_FIRST_PATTERN = (
     r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
 )
 
+# Spark datetime pattern for statement timestamps; nine S letters accept 1 to 9
+# fraction digits and keep microseconds.
+STATEMENT_DATETIME_FORMAT = "dd-MM-yyyy HH:mm:ss.SSSSSSSSS"
+
+# Unicode white space (the White_Space property): tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Characters removed from worksheet money before it is read as a number.
 POUND_AMOUNT_STRIP = "[£,]"
 
@@ -53,7 +67,7 @@ def _fail(message: Column, data_type: str, after_selection: bool = False) -> Col
 def is_blank(c: Column | str) -> Column:
     """True for null text or text made only of white space."""
     c = _col(c)
-    return c.isNull() | (F.regexp_replace(c, r"(?U)\s+", "") == F.lit(""))
+    return c.isNull() | (F.btrim(c, F.lit(UNICODE_WHITE_SPACE)) == F.lit(""))
 
 
 def plain_decimal(c: Column | str, data_type: str = MONEY_TYPE) -> Column:
@@ -92,13 +106,16 @@ def try_statement_datetime(c: Column | str) -> Column:
 
 
 def statement_datetime(c: Column | str, what: str = "transaction_datetime") -> Column:
-    """Parse a statement timestamp; blank gives null, malformed text fails the job."""
+    """Parse a statement timestamp; blank gives null, malformed text fails the job.
+
+    Spark's strict datetime parser does the work in generated code.  Under ANSI
+    mode it raises on malformed text itself; otherwise it returns null and the
+    explicit error below fires, so the job fails either way.
+    """
     c = _col(c)
-    parsed = try_statement_datetime(c)
-    return (
-        F.when(is_blank(c), F.lit(None).cast("timestamp_ntz"))
-        .when(parsed.isNull(), _fail(F.concat(F.lit(f"malformed {what}: "), c), "timestamp_ntz"))
-        .otherwise(parsed)
+    parsed = F.to_timestamp_ntz(c, F.lit(STATEMENT_DATETIME_FORMAT))
+    return F.when(is_blank(c), F.lit(None).cast("timestamp_ntz")).otherwise(
+        F.coalesce(parsed, _fail(F.concat(F.lit(f"malformed {what}: "), c), "timestamp_ntz"))
     )
 
 
@@ -133,4 +150,4 @@ def day_first_timestamp(c: Column | str, what: str = "entry_time") -> Column:
 
 def strip_white_space(c: Column | str) -> Column:
     """Remove surrounding Unicode white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))

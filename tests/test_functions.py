@@ -33,7 +33,7 @@ def test_statement_datetime(spark, text, expected):
 
 @pytest.mark.parametrize("text", ["31-02-2025 09:00:00.0", "02-01-2025 12:30:00", "2025-01-02 12:30:00.0", "02-01-2025 25:00:00.0"])
 def test_statement_datetime_fails_on_malformed_text(spark, text):
-    with pytest.raises(Exception, match="malformed"):
+    with pytest.raises(Exception, match="malformed|CANNOT_PARSE_TIMESTAMP"):
         one(spark, statement_datetime, text)
 
 
