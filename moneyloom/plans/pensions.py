@@ -459,3 +459,10 @@ PARTITIONED_WRITE_SQL = f"""WITH {PERFORMANCE_CTE}
 SELECT holder_id, platform, replace(lower(platform), ' ', '_') AS platform_slug, count(*) AS rows_written,
   min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
 FROM performance GROUP BY holder_id, platform"""
+
+
+def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised money-weighted return per holder-platform."""
+    from moneyloom.operators.returns import money_weighted_return as irr
+
+    return irr(events(spark, data_dir), list(T.PENSION_KEYS))

@@ -153,3 +153,26 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, never-used folder under the shared work folder."""
     return f"{shared_work_dir(spark).rstrip('/')}/moneyloom/{purpose}/run-{new_stamp()}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Cut a DataFrame's lineage by storing it in the shared folder.
+
+    Uses a reliable ``checkpoint()`` when the session has a checkpoint folder,
+    otherwise writes a Parquet table under the shared work folder and reads it
+    back.  Either way the data survives the loss of any executor, and later
+    jobs start from the stored rows instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    try:
+        has_dir = spark.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_dir = False
+    if not has_dir and spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        has_dir = True
+    if has_dir:
+        return df.checkpoint(eager=True)
+    path = fresh_run_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

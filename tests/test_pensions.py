@@ -141,3 +141,27 @@ def test_time_weighted_return_neutralises_flows(spark):
     ev = spark.createDataFrame(rows, "holder_id bigint, platform string, timestamp timestamp_ntz, snapshot_value double, flow_total double")
     r = P.time_weighted_return(ev).first()
     assert r.periods == 2 and abs(r.twr - (1.15 * 1.1 - 1)) < 1e-12
+
+
+def test_money_weighted_return_known_rates(spark):
+    from moneyloom.operators.returns import money_weighted_return
+
+    t0 = dt.datetime(2023, 1, 1)
+    rows = [
+        # 100 in, worth 110 a year later: 10%.
+        (1, "a", t0, None, 100.0), (1, "a", t0 + dt.timedelta(days=365), 110.0, None),
+        # Valued at 200 before any flow, then 100 more half a year later, worth 330.75 after a year.
+        (2, "b", t0, 200.0, None), (2, "b", t0 + dt.timedelta(days=182.5), None, 100.0),
+        (2, "b", t0 + dt.timedelta(days=365), 330.75, None),
+        # No valuation at all: no rate.
+        (3, "c", t0, None, 50.0),
+        # A valuation but no flows after the opening one: rate from the valuations alone.
+        (4, "d", t0, 100.0, None), (4, "d", t0 + dt.timedelta(days=730), 121.0, None),
+    ]
+    ev = spark.createDataFrame(rows, "holder_id bigint, platform string, timestamp timestamp_ntz, snapshot_value double, flow_total double")
+    got = {r.holder_id: (r.flow_count, r.irr) for r in money_weighted_return(ev, ["holder_id", "platform"]).collect()}
+    assert got[1][0] == 1 and abs(got[1][1] - 0.10) < 1e-9
+    r2 = got[2][1]
+    assert got[2][0] == 2 and abs(200 * (1 + r2) + 100 * (1 + r2) ** 0.5 - 330.75) < 1e-6
+    assert 3 not in got
+    assert got[4][0] == 1 and abs(got[4][1] - 0.10) < 1e-9
