@@ -122,23 +122,25 @@ def merge_batch(spark: SparkSession, store: LedgerStore, lines: DataFrame, batch
         merged = L.materialize(_partition_cols(merged, "datetime").select(*CLEANSED_STATE_COLUMNS), "ledger-merged")
         _overwrite_partitions(merged, store.cleansed)
         if refresh_daily:
-            _refresh_days(spark, store, typed, merged)
+            _refresh_days(spark, store, typed, merged, parts)
     files = lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     files.write.mode("overwrite" if replace_log else "errorifexists").parquet(f"{store.batch_log}/batch={batch_id:08d}")
 
 
-def _refresh_days(spark: SparkSession, store: LedgerStore, typed: DataFrame, merged: DataFrame) -> None:
-    """Recompute the days a batch touched from all cleansed rows of their partitions."""
+def _refresh_days(spark: SparkSession, store: LedgerStore, typed: DataFrame, merged: DataFrame,
+                  parts: list[tuple[int, str | None]]) -> None:
+    """Recompute the days a batch touched from all cleansed rows of their partitions.
+
+    A day lies in the same (bucket, month) partition in both tables, so the
+    partitions the merge touched bound the daily partitions to rewrite.
+    """
     days = typed.where(F.col("datetime").isNotNull()).select(*KEYS, F.to_date("datetime").alias("date")).distinct()
     touched = merged.withColumn("date", F.to_date("datetime")).join(days, [*KEYS, "date"], "left_semi").drop("date")
     totals = ledger.daily_totals(touched.drop("bucket", "month"))
+    balances = ledger.daily_balances_from_totals(totals.withColumnRenamed("lowest_balance", "_lowest"), [*KEYS, "_lowest"])
     fresh = _partition_cols(
-        ledger.daily_balances_from_totals(totals).join(
-            totals.select(*KEYS, "date", F.col("lowest_balance").cast("double").alias("lowest_balance")), [*KEYS, "date"]
-        ),
-        "date",
+        balances.select(*DAILY_COLUMNS, F.col("_lowest").cast("double").alias("lowest_balance")), "date"
     )
-    parts = _affected(fresh)
     existing = _read_partitions(spark, store.daily, parts, DAILY_STATE_SCHEMA)
     out = fresh
     if existing is not None:
@@ -200,15 +202,18 @@ def read_negative_days(spark: SparkSession, store: LedgerStore) -> DataFrame:
     )
 
 
-def statement_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleansed table built by merging statement files batch by batch in landing order."""
+def statement_incremental_merge(spark: SparkSession, data_dir: str, unit: str = "quarter") -> DataFrame:
+    """Cleansed table built by merging statement files batch by batch in landing order.
+
+    Each batch holds the files whose first line landed in one ``unit`` window.
+    """
     store = LedgerStore(L.fresh_run_dir(spark, "ledger-merge"))
-    run_incremental(spark, read_table(spark, data_dir, STATEMENT_LINES), store, refresh_daily=False)
+    run_incremental(spark, read_table(spark, data_dir, STATEMENT_LINES), store, unit=unit, refresh_daily=False)
     return read_cleansed(spark, store)
 
 
-def daily_balances_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_balances_incremental_refresh(spark: SparkSession, data_dir: str, unit: str = "quarter") -> DataFrame:
     """Daily balance table kept current batch by batch, recomputing only touched days."""
     store = LedgerStore(L.fresh_run_dir(spark, "ledger-refresh"))
-    run_incremental(spark, read_table(spark, data_dir, STATEMENT_LINES), store)
+    run_incremental(spark, read_table(spark, data_dir, STATEMENT_LINES), store, unit=unit)
     return read_daily(spark, store)

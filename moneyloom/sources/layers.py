@@ -172,7 +172,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
         has_dir = True
     if has_dir:
-        return df.checkpoint(eager=True)
+        # Without a cached copy, writing the checkpoint would compute the plan a second time.
+        df.persist()
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     path = fresh_run_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
