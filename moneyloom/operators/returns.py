@@ -27,8 +27,8 @@ from moneyloom.sources.layers import materialize
 RATE_LOW = -0.9999
 RATE_HIGH = 100.0
 GRID_POINTS = 400
-SPLITS = 32
-ROUNDS = 4
+SPLITS = 128
+ROUNDS = 2
 DAYS_PER_YEAR = 365.0
 
 
