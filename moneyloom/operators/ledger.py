@@ -226,11 +226,13 @@ def chronological_positions(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_K
     account is numbered by many tasks rather than one.
     """
     with_day = cleansed.withColumn("_day", _day_bucket())
-    per_day = with_day.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*keys, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*keys, "_day").orderBy(F.asc_nulls_last("datetime"), *SOURCE_ORDER)
     numbered = with_day.withColumn("_pos", F.row_number().over(within))
+    # Day sizes come from the numbered rows (already clustered by key and day),
+    # so the ledger is computed and shuffled once.
+    per_day = numbered.groupBy(*keys, "_day").agg(F.max("_pos").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*keys, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
         numbered.join(offsets, [*keys, "_day"])
         .withColumn("position", (F.col("_offset") + F.col("_pos")).cast("bigint"))
@@ -249,11 +251,13 @@ def balance_continuity_breaks(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT
     dated = cleansed.where(F.col("datetime").isNotNull()).withColumn("date", F.to_date("datetime"))
     day_w = Window.partitionBy(*keys, "date").orderBy(*order)
     with_prev = dated.select(
-        *keys, "date", "datetime", "file_name", "line_no", "amount", "running_balance",
+        *keys, "date", "datetime", "landed_at", "file_name", "line_no", "amount", "running_balance",
         F.lag("running_balance").over(day_w).alias("_prev_in_day"),
         (F.row_number().over(day_w) == 1).alias("_first_of_day"),
     )
-    day_last = dated.groupBy(*keys, "date").agg(F.max(F.struct(*order, F.col("running_balance").alias("v"))).getField("v").alias("_last"))
+    day_last = with_prev.groupBy(*keys, "date").agg(
+        F.max(F.struct(*order, F.col("running_balance").alias("v"))).getField("v").alias("_last")
+    )
     prev_day = day_last.select(
         *keys, "date", F.lag("_last").over(Window.partitionBy(*keys).orderBy("date")).alias("_prev_day_last"),
     )

@@ -59,25 +59,36 @@ def bucketed_scan(
     desc_run = Window.partitionBy(*part).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
 
     within = base
-    summaries = []
     for s in scans:
         v = F.col(f"_v_{s.name}")
         if s.kind == "sum":
             within = within.withColumn(f"_in_{s.name}", F.sum(v).over(asc_run))
-            summaries.append(F.sum(v).alias(f"_b_{s.name}"))
         elif s.kind in ("last", "prev"):
             frame = asc_run if s.kind == "last" else asc_before
             within = within.withColumn(f"_in_{s.name}", F.last(v, ignorenulls=True).over(frame))
-            last_in_bucket = F.max(F.when(v.isNotNull(), F.struct(F.col(order).alias("o"), v.alias("v"))))
-            summaries.append(last_in_bucket.getField("v").alias(f"_b_{s.name}"))
         elif s.kind == "next":
             within = within.withColumn(f"_in_{s.name}", F.last(v, ignorenulls=True).over(desc_run))
-            first_in_bucket = F.min(F.when(v.isNotNull(), F.struct(F.col(order).alias("o"), v.alias("v"))))
-            summaries.append(first_in_bucket.getField("v").alias(f"_b_{s.name}"))
         else:
             raise ValueError(f"unknown scan kind {s.kind!r}")
 
-    per_bucket = base.groupBy(*part).agg(*summaries)
+    # Each bucket's summary is read off the windowed rows themselves (its last row
+    # carries the bucket's sum and last value, its first row the first value), so
+    # the input is scanned and shuffled once and the summary needs no new shuffle.
+    summaries = []
+    for s in scans:
+        inner, v = F.col(f"_in_{s.name}"), F.col(f"_v_{s.name}")
+        if s.kind == "sum":
+            at_last = inner
+        elif s.kind == "last":
+            at_last = inner
+        elif s.kind == "prev":
+            at_last = F.coalesce(v, inner)
+        else:
+            at_first = inner
+            summaries.append(F.min(F.struct(F.col(order).alias("o"), at_first.alias("v"))).getField("v").alias(f"_b_{s.name}"))
+            continue
+        summaries.append(F.max(F.struct(F.col(order).alias("o"), at_last.alias("v"))).getField("v").alias(f"_b_{s.name}"))
+    per_bucket = within.groupBy(*part).agg(*summaries)
     before = Window.partitionBy(*keys).orderBy(F.asc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     carries = []
