@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from moneyloom.functions.categories import categorize, rules_from_table
 from moneyloom.functions.parsing import plain_decimal, statement_datetime
 from moneyloom.operators import ledger, reports
+from moneyloom.sources import csv as csv_io
+from moneyloom.sources.layers import new_stamp
 from moneyloom.sources.tables import CATEGORY_RULES, STATEMENT_LINES, read_table
 
 CARRY_NAMES = ("merchant", "payee_name", "payer_name")
@@ -249,6 +251,19 @@ def chronological_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_chronological_export(spark: SparkSession, data_dir: str, target_root: str) -> str:
+    """Write the time-ordered export as header CSV into a new folder for this run.
+
+    Rows are range-partitioned and sorted by (account, currency, position), so
+    files read in name order list each key's transactions in time order; the
+    position column keeps the order however the files are later stored.
+    """
+    path = f"{target_root.rstrip('/')}/run={new_stamp()}"
+    ordered = chronological_export(spark, data_dir).orderBy("account_id", "currency", "position")
+    csv_io.write_csv(ordered, path)
+    return path
+
+
 CHRONOLOGICAL_EXPORT_SQL = f"""WITH {CLEANSED_CTE}
 SELECT account_id, currency,
   row_number() OVER (PARTITION BY account_id, currency ORDER BY datetime ASC NULLS LAST, landed_at, file_name, line_no) AS position,

@@ -141,44 +141,62 @@ def _observed_write(df: DataFrame, name: str, dataset_dir: str, stamp: str, extr
     return obs.get
 
 
-def run_bank_job(spark: SparkSession, lines: DataFrame, layer_root: str, stamp: str | None = None,
-                 environment: str = DEFAULT_ENVIRONMENT) -> tuple[DataFrame, list[StageReport]]:
-    """Raw statement lines to a cleansed version, then daily balances to a staging version.
+def cleanse_to_layer(spark: SparkSession, lines: DataFrame, layer_root: str, stamp: str | None = None,
+                     environment: str = DEFAULT_ENVIRONMENT) -> tuple[str, StageReport]:
+    """Raw statement lines to a new cleansed version; returns the dataset folder and its report.
 
-    Raw columns are checked before anything is written.  Both versions share one
-    run stamp; each becomes visible only once complete, so a stopped run leaves
-    nothing readers would pick, and a rerun writes a fresh, identical version.
+    Raw columns are checked before anything is written.  The report carries
+    rows read and written, null counts of datetime, amount and balance, and
+    rows per transaction type, all observed during the write itself.
     """
     ledger.require_all_columns(lines, ledger.REQUIRED_RAW_COLUMNS, "raw statement")
-    stamp = stamp or L.new_stamp()
     cleansed_dir = L.dataset_path(layer_root, environment, BANK_DOMAIN, "cleansed", "transactions")
-    staging_dir = L.dataset_path(layer_root, environment, BANK_DOMAIN, "staging", "daily_balances")
-
     rows_in = Observation("raw_lines")
-    counted_lines = lines.observe(rows_in, F.count(F.lit(1)).alias("rows_in"))
-    cleansed = ledger.cleanse_statement(counted_lines)
+    cleansed = ledger.cleanse_statement(lines.observe(rows_in, F.count(F.lit(1)).alias("rows_in")))
     quality = [
         F.count_if(F.col("datetime").isNull()).alias("null_datetime"),
         F.count_if(F.col("amount").isNull()).alias("null_amount"),
         F.count_if(F.col("running_balance").isNull()).alias("null_running_balance"),
         *[F.count_if(F.col("transaction_type") == t).alias(f"type_{t}") for t in TRANSACTION_TYPES],
     ]
-    cleanse_metrics = _observed_write(cleansed, "cleansed", cleansed_dir, stamp, quality)
-    cleansed_back = L.read_latest(spark, cleansed_dir)
-    ledger.require_first_column(cleansed_back, ledger.REQUIRED_CLEANSED_COLUMNS, "cleansed statement")
+    metrics = _observed_write(cleansed, "cleansed", cleansed_dir, stamp or L.new_stamp(), quality)
+    report = StageReport("statement_cleanse", rows_in.get["rows_in"], metrics["rows_out"],
+                         {k: v for k, v in metrics.items() if k != "rows_out"})
+    return cleansed_dir, report
+
+
+def daily_to_layer(spark: SparkSession, layer_root: str, stamp: str | None = None,
+                   environment: str = DEFAULT_ENVIRONMENT) -> tuple[str, StageReport]:
+    """Newest committed cleansed version to a new staging version of daily balances.
 
+    The report carries days written and days closing below zero; the verdict is
+    reported, not enforced.
+    """
+    cleansed_dir = L.dataset_path(layer_root, environment, BANK_DOMAIN, "cleansed", "transactions")
+    staging_dir = L.dataset_path(layer_root, environment, BANK_DOMAIN, "staging", "daily_balances")
+    cleansed = L.read_latest(spark, cleansed_dir)
+    ledger.require_first_column(cleansed, ledger.REQUIRED_CLEANSED_COLUMNS, "cleansed statement")
     daily_in = Observation("cleansed_in")
-    daily = ledger.daily_balances(cleansed_back.observe(daily_in, F.count(F.lit(1)).alias("rows_in")))
+    daily = ledger.daily_balances(cleansed.observe(daily_in, F.count(F.lit(1)).alias("rows_in")))
     checks = [F.count_if(F.col("closing_balance") < 0).alias("negative_days")]
-    daily_metrics = _observed_write(daily, "daily", staging_dir, stamp, checks)
+    metrics = _observed_write(daily, "daily", staging_dir, stamp or L.new_stamp(), checks)
+    report = StageReport("daily_balances", daily_in.get["rows_in"], metrics["rows_out"],
+                         {"negative_days": metrics["negative_days"], "is_empty": metrics["rows_out"] == 0})
+    return staging_dir, report
 
-    reports = [
-        StageReport("statement_cleanse", rows_in.get["rows_in"], cleanse_metrics["rows_out"],
-                    {k: v for k, v in cleanse_metrics.items() if k != "rows_out"}),
-        StageReport("daily_balances", daily_in.get["rows_in"], daily_metrics["rows_out"],
-                    {"negative_days": daily_metrics["negative_days"], "is_empty": daily_metrics["rows_out"] == 0}),
-    ]
-    return L.read_latest(spark, staging_dir), reports
+
+def run_bank_job(spark: SparkSession, lines: DataFrame, layer_root: str, stamp: str | None = None,
+                 environment: str = DEFAULT_ENVIRONMENT) -> tuple[DataFrame, list[StageReport]]:
+    """Raw statement lines to a cleansed version, then daily balances to a staging version.
+
+    Both versions share one run stamp; each becomes visible only once complete,
+    so a stopped run leaves nothing readers would pick, and a rerun writes a
+    fresh, identical version.
+    """
+    stamp = stamp or L.new_stamp()
+    _, cleanse_report = cleanse_to_layer(spark, lines, layer_root, stamp, environment)
+    staging_dir, daily_report = daily_to_layer(spark, layer_root, stamp, environment)
+    return L.read_latest(spark, staging_dir), [cleanse_report, daily_report]
 
 
 def run_pension_job(spark: SparkSession, snapshots: DataFrame, cashflows: DataFrame, tracked: tuple[str, ...],
@@ -218,8 +236,13 @@ def run_pension_job(spark: SparkSession, snapshots: DataFrame, cashflows: DataFr
         reports.append(StageReport("pension_performance", cleansed_metrics["rows_out"], 0))
         return None, reports
     obs = Observation("performance")
-    with_slug = perf.observe(obs, F.count(F.lit(1)).alias("rows_out"))
-    L.write_by_platform_slug(with_slug, staging_dir, stamp)
+    observed = perf.observe(obs, F.count(F.lit(1)).alias("rows_out"))
+    if L.committed_versions(spark, staging_dir):
+        # Keys that no longer qualify keep showing their last written series.
+        previous = L.read_latest(spark, staging_dir).drop("platform_slug")
+        older = previous.join(perf.select(*P.PENSION_KEYS).distinct(), list(P.PENSION_KEYS), "left_anti")
+        observed = observed.unionByName(older.select(*perf.columns))
+    L.write_by_platform_slug(observed, staging_dir, stamp)
     reports.append(StageReport("pension_performance", cleansed_metrics["rows_out"], obs.get["rows_out"]))
     return L.read_latest(spark, staging_dir), reports
 

@@ -102,3 +102,44 @@ def test_version_resolution_ignores_pending_and_stray_objects(spark):
                                           "version_stamp string, size_bytes bigint, committed boolean, written_at timestamp_ntz")
     out = jobs.resolve_latest_versions(objects).collect()
     assert [(r.latest_version, r.object_key, r.versions, r.pending_newer) for r in out] == [("20250201_000000", "k2", 2, 1)]
+
+
+def test_chronological_export_writes_a_new_csv_folder_per_run(spark, sf0001, scratch_dir):
+    from moneyloom.plans import bank
+
+    first = bank.write_chronological_export(spark, sf0001, scratch_dir)
+    second = bank.write_chronological_export(spark, sf0001, scratch_dir)
+    assert first != second
+    expected = bank.chronological_export(spark, sf0001)
+    back = csv_io.read_csv(spark, first, expected.schema)
+    assert back.count() == expected.count()
+    got = {(r.account_id, r.currency, r.position): (r.file_name, r.line_no) for r in back.collect()}
+    want = {(r.account_id, r.currency, r.position): (r.file_name, r.line_no) for r in expected.collect()}
+    assert got == want
+
+
+def test_stage_functions_write_versions_and_report(spark, sf0001, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet"))
+    cleansed_dir, report = jobs.cleanse_to_layer(spark, lines, scratch_dir)
+    assert report.rows_in == lines.count()
+    assert sum(v for k, v in report.extra.items() if k.startswith("type_")) == report.rows_out
+    staging_dir, daily_report = jobs.daily_to_layer(spark, scratch_dir)
+    assert daily_report.rows_in == report.rows_out
+    assert L.read_latest(spark, staging_dir).count() == daily_report.rows_out
+    assert len(L.committed_versions(spark, cleansed_dir)) == 1
+
+
+def test_pension_job_keeps_older_outputs_of_keys_that_stop_qualifying(spark, sf0001, scratch_dir):
+    from moneyloom.operators import pensions as P
+
+    snaps = spark.read.parquet(os.path.join(sf0001, "balance_sheet_rows.parquet"))
+    flows = spark.read.parquet(os.path.join(sf0001, "cashflow_rows.parquet"))
+    first, _ = jobs.run_pension_job(spark, snaps, flows, P.DEFAULT_TRACKED_PLATFORMS, scratch_dir)
+    keys = sorted({(r.holder_id, r.platform) for r in first.select("holder_id", "platform").collect()})
+    dropped = keys[0]
+    # Contributions of one key disappear, so it no longer qualifies.
+    fewer = flows.where(~((F.col("holder_id") == dropped[0]) & (F.col("platform") == dropped[1])))
+    second, _ = jobs.run_pension_job(spark, snaps, fewer, P.DEFAULT_TRACKED_PLATFORMS, scratch_dir)
+    assert sorted({(r.holder_id, r.platform) for r in second.select("holder_id", "platform").collect()}) == keys
+    old_rows = first.where((F.col("holder_id") == dropped[0]) & (F.col("platform") == dropped[1])).count()
+    assert second.where((F.col("holder_id") == dropped[0]) & (F.col("platform") == dropped[1])).count() == old_rows
