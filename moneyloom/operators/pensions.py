@@ -302,3 +302,36 @@ def worksheet_quality(landed: DataFrame, tracked: Sequence[str]) -> DataFrame:
         F.coalesce(F.col("platform").isin(*tracked), F.lit(False)).alias("tracked"),
         *[F.col(c).cast("bigint").alias(c) for c in ("row_count", "bad_values", "bad_dates", "repeated_dates")],
     )
+
+
+def provider_comparison(performance: DataFrame) -> DataFrame:
+    """Each holder's platforms side by side on one monthly calendar.
+
+    For every month from the holder's first to last event month and every
+    platform with a series, the platform's imputed value and cash invested at
+    its last event on or before the month's end (null before its first event),
+    its gain, and its share of the holder's value that month.
+    """
+    keys = list(PENSION_KEYS)
+    month = F.trunc("timestamp", "month")
+    per_month = performance.groupBy(*keys, month.alias("_m")).agg(
+        F.max(F.struct("timestamp", "imputed_pension_value", "cash_invested")).alias("_last")
+    )
+    span = performance.groupBy("holder_id").agg(F.min(month).alias("_lo"), F.max(month).alias("_hi"))
+    calendar = span.select("holder_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    platforms = performance.select(*keys).distinct()
+    grid = calendar.join(platforms, ["holder_id"])
+    carried = grid.join(per_month, [*keys, "_m"], "left").withColumn(
+        "_c", F.last("_last", ignorenulls=True).over(
+            Window.partitionBy(*keys).orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+        )
+    )
+    value = F.col("_c.imputed_pension_value")
+    cash = F.col("_c.cash_invested")
+    holder_total = F.sum(value).over(Window.partitionBy("holder_id", "_m"))
+    return carried.select(
+        "holder_id", F.date_format("_m", "yyyy-MM").alias("month"), "platform",
+        value.alias("value"), cash.alias("cash_invested"),
+        round_cents(value - cash).alias("gain"),
+        round_cents(F.try_divide(F.lit(100.0) * value, holder_total)).alias("share_percentage"),
+    )

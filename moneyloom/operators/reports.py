@@ -260,3 +260,21 @@ def duplicate_transactions(typed: DataFrame) -> DataFrame:
         F.col("_kept.file_name").alias("kept_file_name"),
         F.col("_kept.line_no").alias("kept_line_no"),
     )
+
+
+def type_month_totals(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
+    """Per key, month and transaction type: rows, net amount, money in and money out (exact)."""
+    dated = cleansed.where(F.col("datetime").isNotNull()).withColumn("month", F.date_format("datetime", "yyyy-MM"))
+    zero = F.lit(0).cast("decimal(18,4)")
+    agg = dated.groupBy(*keys, "month", "transaction_type").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.coalesce(F.sum("amount"), zero).alias("_net"),
+        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero).alias("_in"),
+        F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), zero).alias("_out"),
+    )
+    return agg.select(
+        *keys, "month", "transaction_type", "row_count",
+        F.col("_net").cast("decimal(18,4)").alias("amount_total"),
+        F.col("_in").cast("decimal(18,4)").alias("money_in"),
+        F.abs("_out").cast("decimal(18,4)").alias("money_out"),
+    )

@@ -495,3 +495,17 @@ SELECT file_name, min(account_id) AS account_id, min(currency) AS currency, min(
   min(landed_at) AS landed_at, CAST(CAST(min(landed_at) AS DATE) - min(period_end) AS INTEGER) AS landing_delay_days
 FROM t GROUP BY file_name"""
 
+
+
+def category_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, net amount, money in and money out per account, currency, month and transaction type."""
+    return reports.type_month_totals(cleansed_transactions(spark, data_dir))
+
+
+CATEGORY_MONTH_TOTALS_SQL = f"""WITH {CLEANSED_CTE}
+SELECT account_id, currency, strftime(datetime, '%Y-%m') AS month, transaction_type, count(*) AS row_count,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(18,4)) AS amount_total,
+  CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(18,4)) AS money_in,
+  CAST(abs(coalesce(sum(amount) FILTER (WHERE amount < 0), 0)) AS DECIMAL(18,4)) AS money_out
+FROM cleansed WHERE datetime IS NOT NULL
+GROUP BY account_id, currency, strftime(datetime, '%Y-%m'), transaction_type"""

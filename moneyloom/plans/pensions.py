@@ -466,3 +466,26 @@ def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     from moneyloom.operators.returns import money_weighted_return as irr
 
     return irr(events(spark, data_dir), list(T.PENSION_KEYS))
+
+
+def provider_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's tracked platforms side by side, month by month."""
+    return P.provider_comparison(performance(spark, data_dir))
+
+
+PROVIDER_COMPARISON_SQL = f"""WITH {PERFORMANCE_CTE},
+span AS (SELECT holder_id, date_trunc('month', min(timestamp)) AS lo, date_trunc('month', max(timestamp)) AS hi
+         FROM performance GROUP BY holder_id),
+cal AS (SELECT holder_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM span),
+grid AS (SELECT c.holder_id, c.m, p.platform FROM cal c JOIN (SELECT DISTINCT holder_id, platform FROM performance) p
+         USING (holder_id)),
+v AS (SELECT g.holder_id, g.m, g.platform,
+        (SELECT first(imputed_pension_value ORDER BY timestamp DESC) FROM performance x WHERE x.holder_id = g.holder_id
+           AND x.platform = g.platform AND x.timestamp < g.m + INTERVAL 1 MONTH) AS value,
+        (SELECT first(cash_invested ORDER BY timestamp DESC) FROM performance x WHERE x.holder_id = g.holder_id
+           AND x.platform = g.platform AND x.timestamp < g.m + INTERVAL 1 MONTH) AS cash_invested
+      FROM grid g)
+SELECT holder_id, strftime(m, '%Y-%m') AS month, platform, value, cash_invested,
+  {_round('value - cash_invested')} AS gain,
+  {_round('100.0 * value / nullif(sum(value) OVER (PARTITION BY holder_id, m), 0)')} AS share_percentage
+FROM v"""

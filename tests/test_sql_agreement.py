@@ -36,6 +36,7 @@ CASES = [
     (bank.statement_amount_parsing, bank.AMOUNT_PARSING_SQL),
     (bank.categorize_transactions, bank.CATEGORIZE_SQL),
     (bank.statement_file_summary, bank.FILE_SUMMARY_SQL),
+    (bank.category_month_totals, bank.CATEGORY_MONTH_TOTALS_SQL),
     (pensions.pension_latest_landing, pensions.LATEST_LANDING_SQL),
     (pensions.tracked_platform_filter, pensions.TRACKED_FILTER_SQL),
     (pensions.pension_cleanse, pensions.PENSION_CLEANSE_SQL),
@@ -55,6 +56,7 @@ CASES = [
     (pensions.stale_valuations, pensions.STALE_VALUATIONS_SQL),
     (pensions.worksheet_landing_diff, pensions.LANDING_DIFF_SQL),
     (pensions.worksheet_quality_report, pensions.QUALITY_REPORT_SQL),
+    (pensions.provider_comparison, pensions.PROVIDER_COMPARISON_SQL),
     (layers.latest_version_resolve, layers.LATEST_VERSION_SQL),
     (layers.csv_round_trip, layers.CSV_ROUND_TRIP_SQL),
     (layers.cleansed_layer_round_trip, bank.STATEMENT_CLEANSE_SQL),
