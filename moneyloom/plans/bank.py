@@ -15,7 +15,7 @@ from moneyloom.functions.categories import categorize, rules_from_table
 from moneyloom.functions.parsing import plain_decimal, statement_datetime
 from moneyloom.operators import ledger, reports
 from moneyloom.sources import csv as csv_io
-from moneyloom.sources.layers import new_stamp
+from moneyloom.sources.layers import materialize, new_stamp
 from moneyloom.sources.tables import CATEGORY_RULES, STATEMENT_LINES, read_table
 
 CARRY_NAMES = ("merchant", "payee_name", "payer_name")
@@ -242,9 +242,19 @@ SELECT account_id, currency, -max(abs(net_change)) + 0.0 AS low, max(abs(net_cha
 FROM daily GROUP BY account_id, currency"""
 
 
+def stored_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed ledger stored once in the shared folder.
+
+    Reports whose plans read the ledger twice (numbered rows and a per-day
+    summary) start from this copy, so statement lines are parsed and
+    deduplicated once rather than once per branch.
+    """
+    return materialize(cleansed_transactions(spark, data_dir), "cleansed-ledger")
+
+
 def chronological_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed transactions with an explicit position in time order per key."""
-    numbered = ledger.chronological_positions(cleansed_transactions(spark, data_dir))
+    numbered = ledger.chronological_positions(stored_cleansed(spark, data_dir))
     return numbered.select(
         "account_id", "currency", "position", "datetime", "amount", "running_balance",
         "transaction_type", "description", "landed_at", "file_name", "line_no",
@@ -331,7 +341,7 @@ FROM gaps GROUP BY account_id, currency"""
 
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed rows whose balance differs from the previous balance plus their amount."""
-    return ledger.balance_continuity_breaks(cleansed_transactions(spark, data_dir))
+    return ledger.balance_continuity_breaks(stored_cleansed(spark, data_dir))
 
 
 CONTINUITY_BREAKS_SQL = f"""WITH {CLEANSED_CTE},
