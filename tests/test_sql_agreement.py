@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with it, on clean and on odd tables."""
+"""Every query with SQL stating its result agrees with that SQL, on clean and on odd tables."""
 
 from __future__ import annotations
 
