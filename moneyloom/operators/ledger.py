@@ -12,8 +12,9 @@ Scale notes
   partial results map-side before the shuffle and a hot key or a large group of
   copies never lands in one task whole.
 * Orderings that must number or compare neighbouring rows (positions, balance
-  continuity) run a window per (key, day) and stitch days together through a
-  small per-day summary, so one busy account is spread over its days.
+  continuity) range-partition the rows by key and time, run a window per
+  (range, key) and stitch ranges together through a small per-range summary,
+  so a busy account, or a busy day, is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -213,30 +214,34 @@ def rolling_spend(cleansed: DataFrame, days: int = 30, keys: Sequence[str] = ACC
     )
 
 
-def _day_bucket(c: str = "datetime") -> Column:
-    # Undated rows share a bucket after every real day.
-    return F.coalesce(F.to_date(c), F.lit("9999-12-31").cast("date"))
+def _range_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Split rows, globally ordered by keys then ``order``, into contiguous ranges.
+
+    ``repartitionByRange`` picks its bounds from a sample of the sort keys, so a
+    key (or a single day) holding a large share of the rows is cut across many
+    ranges; ``_seg`` numbers the ranges in order.
+    """
+    return df.repartitionByRange(*[F.asc(k) for k in keys], *order).withColumn("_seg", F.spark_partition_id())
 
 
 def chronological_positions(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
     """Number each key's rows from 1 by datetime (nulls last), then source order.
 
-    Rows are numbered within (key, day) and offset by the row count of the
-    key's earlier days, taken from a small per-day count table, so a large
-    account is numbered by many tasks rather than one.
+    Rows are numbered within each (range, key) and offset by the row count of
+    the key's earlier ranges, taken from a small per-range count table, so even
+    a key or a day holding a large share of the data is numbered by many tasks.
     """
-    with_day = cleansed.withColumn("_day", _day_bucket())
-    within = Window.partitionBy(*keys, "_day").orderBy(F.asc_nulls_last("datetime"), *SOURCE_ORDER)
-    numbered = with_day.withColumn("_pos", F.row_number().over(within))
-    # Day sizes come from the numbered rows (already clustered by key and day),
-    # so the ledger is computed and shuffled once.
-    per_day = numbered.groupBy(*keys, "_day").agg(F.max("_pos").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*keys, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    order = [F.asc_nulls_last("datetime"), *[F.asc(c) for c in SOURCE_ORDER]]
+    seg = _range_segments(cleansed, keys, order)
+    within = Window.partitionBy("_seg", *keys).orderBy(*order)
+    numbered = seg.withColumn("_pos", F.row_number().over(within))
+    per_seg = numbered.groupBy("_seg", *keys).agg(F.max("_pos").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_seg.select("_seg", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        numbered.join(offsets, [*keys, "_day"])
+        numbered.join(offsets, ["_seg", *keys])
         .withColumn("position", (F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_day", "_pos", "_offset")
+        .drop("_seg", "_pos", "_offset")
     )
 
 
@@ -244,25 +249,27 @@ def balance_continuity_breaks(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT
     """Rows whose running balance is not the previous balance plus their amount.
 
     A row's predecessor is the previous dated row of its key in time order.
-    Within a day it comes from a per-(key, day) window; a day's first row takes
-    the last balance of the key's previous active day from a per-day summary.
+    Within a range of the globally ordered rows it comes from a window; the
+    first row of a (range, key) takes the last balance of the key's previous
+    range from a small per-range summary.
     """
-    order = [F.col("datetime"), *[F.col(c) for c in SOURCE_ORDER]]
-    dated = cleansed.where(F.col("datetime").isNotNull()).withColumn("date", F.to_date("datetime"))
-    day_w = Window.partitionBy(*keys, "date").orderBy(*order)
-    with_prev = dated.select(
-        *keys, "date", "datetime", "landed_at", "file_name", "line_no", "amount", "running_balance",
-        F.lag("running_balance").over(day_w).alias("_prev_in_day"),
-        (F.row_number().over(day_w) == 1).alias("_first_of_day"),
+    order = [F.asc(c) for c in ("datetime", *SOURCE_ORDER)]
+    dated = cleansed.where(F.col("datetime").isNotNull())
+    seg = _range_segments(dated, keys, order)
+    seg_w = Window.partitionBy("_seg", *keys).orderBy(*order)
+    with_prev = seg.select(
+        "_seg", *keys, "datetime", "landed_at", "file_name", "line_no", "amount", "running_balance",
+        F.lag("running_balance").over(seg_w).alias("_prev_in_seg"),
+        (F.row_number().over(seg_w) == 1).alias("_first_of_seg"),
     )
-    day_last = with_prev.groupBy(*keys, "date").agg(
-        F.max(F.struct(*order, F.col("running_balance").alias("v"))).getField("v").alias("_last")
+    seg_last = with_prev.groupBy("_seg", *keys).agg(
+        F.max(F.struct("datetime", *SOURCE_ORDER, F.col("running_balance").alias("v"))).getField("v").alias("_last")
     )
-    prev_day = day_last.select(
-        *keys, "date", F.lag("_last").over(Window.partitionBy(*keys).orderBy("date")).alias("_prev_day_last"),
+    prev_seg = seg_last.select(
+        "_seg", *keys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_seg")).alias("_prev_seg_last"),
     )
-    joined = with_prev.join(prev_day, [*keys, "date"])
-    previous = F.when(F.col("_first_of_day"), F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
+    joined = with_prev.join(prev_seg, ["_seg", *keys])
+    previous = F.when(F.col("_first_of_seg"), F.col("_prev_seg_last")).otherwise(F.col("_prev_in_seg"))
     out = joined.select(
         *keys, "datetime", "file_name", "line_no",
         previous.alias("previous_balance"), "amount", "running_balance",
