@@ -1,10 +1,11 @@
 """Irregular time series per entity key: collapse, running totals, carry and interpolation.
 
 Ordered scans (running sums, last or next non-null value) are computed by a
-bucketed scan: a window within (key, time bucket) plus a carry from the key's
-earlier or later buckets, taken from a small per-bucket summary.  A key with
-a very long history is therefore processed by as many tasks as it has buckets
-instead of one, and the result equals a single window over the whole key.
+bucketed scan: a window within (key, bucket) plus a carry from the key's
+earlier or later buckets, taken from a small per-bucket summary.  Buckets are
+contiguous ranges of the rows ordered by key and time, so a key with a very
+long history is processed by as many tasks as it spans ranges instead of one,
+and the result equals a single window over the whole key.
 """
 
 from __future__ import annotations
@@ -47,9 +48,18 @@ def bucketed_scan(
     scans: Sequence[Scan],
     bucket: Column | None = None,
 ) -> DataFrame:
-    """Add ordered scans per key; ``order`` must be unique within a key."""
-    bucket = month_bucket(order) if bucket is None else bucket
-    base = df.withColumn("_bucket", bucket)
+    """Add ordered scans per key; ``order`` must be unique within a key.
+
+    Without an explicit ``bucket`` the rows are range-partitioned by (keys,
+    order) and each range is a bucket: the sampled range bounds cut a key that
+    holds a large share of the rows into many buckets whatever its time spread.
+    """
+    if bucket is None:
+        base = df.repartitionByRange(*[F.asc(k) for k in keys], F.asc(order)).withColumn(
+            "_bucket", F.spark_partition_id()
+        )
+    else:
+        base = df.withColumn("_bucket", bucket)
     for s in scans:
         base = base.withColumn(f"_v_{s.name}", s.value)
 
