@@ -51,9 +51,15 @@ DAILY_COLUMNS = (
 
 @dataclass(frozen=True)
 class LedgerStore:
-    """Folders of one incrementally maintained ledger."""
+    """Folders of one incrementally maintained ledger.
+
+    ``buckets`` is part of the stored layout: size it so one (bucket, month)
+    partition stays a comfortable rewrite (more buckets for more accounts),
+    and keep it fixed for the life of the store.
+    """
 
     root: str
+    buckets: int = BUCKETS
 
     @property
     def cleansed(self) -> str:
@@ -68,8 +74,8 @@ class LedgerStore:
         return f"{self.root.rstrip('/')}/batch_log"
 
 
-def _partition_cols(df: DataFrame, ts: str) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("account_id", "currency"), F.lit(BUCKETS)).cast("int")
+def _partition_cols(df: DataFrame, ts: str, buckets: int = BUCKETS) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("account_id", "currency"), F.lit(buckets)).cast("int")
     return df.withColumn("bucket", bucket).withColumn("month", F.date_format(ts, "yyyy-MM"))
 
 
@@ -110,7 +116,7 @@ def merge_batch(spark: SparkSession, store: LedgerStore, lines: DataFrame, batch
 
     ``replace_log`` lets a replayed batch (same id, same files) rewrite its log entry.
     """
-    typed = _partition_cols(ledger.type_statement_lines(lines), "datetime")
+    typed = _partition_cols(ledger.type_statement_lines(lines), "datetime", store.buckets)
     typed = L.materialize(typed, "ledger-batch")
     parts = _affected(typed)
     if parts:
@@ -119,7 +125,7 @@ def merge_batch(spark: SparkSession, store: LedgerStore, lines: DataFrame, batch
         if existing is not None:
             combined = combined.unionByName(existing.select(*CLEANSED_STATE_COLUMNS))
         merged = ledger.dedupe_transactions(combined.drop("bucket", "month"))
-        merged = L.materialize(_partition_cols(merged, "datetime").select(*CLEANSED_STATE_COLUMNS), "ledger-merged")
+        merged = L.materialize(_partition_cols(merged, "datetime", store.buckets).select(*CLEANSED_STATE_COLUMNS), "ledger-merged")
         _overwrite_partitions(merged, store.cleansed)
         if refresh_daily:
             _refresh_days(spark, store, typed, merged, parts)
@@ -139,7 +145,7 @@ def _refresh_days(spark: SparkSession, store: LedgerStore, typed: DataFrame, mer
     totals = ledger.daily_totals(touched.drop("bucket", "month"))
     balances = ledger.daily_balances_from_totals(totals.withColumnRenamed("lowest_balance", "_lowest"), [*KEYS, "_lowest"])
     fresh = _partition_cols(
-        balances.select(*DAILY_COLUMNS, F.col("_lowest").cast("double").alias("lowest_balance")), "date"
+        balances.select(*DAILY_COLUMNS, F.col("_lowest").cast("double").alias("lowest_balance")), "date", store.buckets
     )
     existing = _read_partitions(spark, store.daily, parts, DAILY_STATE_SCHEMA)
     out = fresh
