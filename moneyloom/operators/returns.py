@@ -90,9 +90,10 @@ def _nearest_zero_bracket(values: DataFrame, targets: DataFrame, keys: Sequence[
         F.lead("x").over(w).alias("hi"), F.lead("f").over(w).alias("f_hi"),
     ).where(F.col("hi").isNotNull())
     crossing = (F.signum("f_lo") * F.signum("f_hi") < 0) | (F.col("f_lo") == 0)
-    # Distance of the bracket from x = 0 (r = 0): zero when it contains it.
+    # Distance of the bracket from r = 0, measured in the rate itself (x = ln(1 + r) is
+    # not symmetric about 0): zero when it contains r = 0.
     dist = F.when((F.col("lo") <= 0) & (F.col("hi") >= 0), F.lit(0.0)).otherwise(
-        F.least(F.abs("lo"), F.abs("hi"))
+        F.least(F.abs(F.expm1("lo")), F.abs(F.expm1("hi")))
     )
     best = pairs.where(crossing).groupBy(*keys).agg(
         F.min(F.struct(dist.alias("d"), "lo", "hi", "f_lo", "f_hi")).alias("_b")

@@ -165,3 +165,19 @@ def test_money_weighted_return_known_rates(spark):
     assert got[2][0] == 2 and abs(200 * (1 + r2) + 100 * (1 + r2) ** 0.5 - 330.75) < 1e-6
     assert 3 not in got
     assert got[4][0] == 1 and abs(got[4][1] - 0.10) < 1e-9
+
+
+def test_money_weighted_return_takes_the_root_nearest_zero(spark):
+    from moneyloom.operators.returns import money_weighted_return
+
+    t0 = dt.datetime(2023, 1, 1)
+    # 100 in, 230 out after a year, a final value of -132 after two years:
+    # 100(1+r)^2 - 230(1+r) = -132 has roots r = 0.1 and r = 0.2; the nearest to zero is 0.1.
+    rows = [
+        (1, "a", t0, None, 100.0),
+        (1, "a", t0 + dt.timedelta(days=365), None, -230.0),
+        (1, "a", t0 + dt.timedelta(days=730), -132.0, None),
+    ]
+    ev = spark.createDataFrame(rows, "holder_id bigint, platform string, timestamp timestamp_ntz, snapshot_value double, flow_total double")
+    got = money_weighted_return(ev, ["holder_id", "platform"]).first()
+    assert abs(got.irr - 0.1) < 1e-7
