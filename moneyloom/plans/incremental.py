@@ -79,15 +79,22 @@ def _partition_cols(df: DataFrame, ts: str, buckets: int = BUCKETS) -> DataFrame
     return df.withColumn("bucket", bucket).withColumn("month", F.date_format(ts, "yyyy-MM"))
 
 
-def _read_partitions(spark: SparkSession, path: str, parts: list[tuple[int, str | None]], schema: str | None) -> DataFrame | None:
-    if not L.path_exists(spark, path) or not parts:
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _read_partitions(spark: SparkSession, path: str, parts: list[tuple[int, str | None]], schema: str) -> DataFrame | None:
+    """Rows of the given (bucket, month) partitions, listing only their folders.
+
+    Returns None when none of them exists yet.
+    """
+    if not parts or not L.path_exists(spark, path):
+        return None
+    root = path.rstrip("/")
+    dirs = [f"{root}/bucket={b}/month={NULL_PARTITION if m is None else m}" for b, m in parts]
+    present = [d for d in dirs if L.path_exists(spark, d)]
+    if not present:
         return None
-    df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
-    cond = None
-    for b, m in parts:
-        c = (F.col("bucket") == b) & (F.col("month").eqNullSafe(F.lit(m)))
-        cond = c if cond is None else (cond | c)
-    return df.where(cond)
+    return spark.read.schema(schema).option("basePath", root).parquet(*present)
 
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
