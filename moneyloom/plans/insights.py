@@ -83,3 +83,31 @@ def pension_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     twr = P.time_weighted_return(T.collapse_events(cleansed))
     flows = cleansed.where((F.col("sheet") == T.CASHFLOWS) & F.col("timestamp").isNotNull())
     return models.pension_projection(perf, twr, flows, list(T.PENSION_KEYS))
+
+
+def category_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money in and out per account, currency, month and spending category.
+
+    The category is the one the holder assigned to the kept line; lines left
+    uncategorised take the category the model suggests, and are counted in
+    ``suggested_rows`` so a reader can see how much of each figure is inferred.
+    """
+    cleansed = ledger.cleanse_statement(_lines(spark, data_dir), carry=("category",))
+    suggestions = category_classifier(spark, data_dir).select("file_name", "line_no", "predicted_category")
+    dated = cleansed.where(F.col("datetime").isNotNull()).join(suggestions, ["file_name", "line_no"], "left")
+    zero = F.lit(0).cast("decimal(18,4)")
+    agg = dated.groupBy(
+        *ACCOUNT_KEYS,
+        F.date_format("datetime", "yyyy-MM").alias("month"),
+        F.coalesce("category", "predicted_category").alias("spending_category"),
+    ).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("category").isNull()).alias("suggested_rows"),
+        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero).alias("_in"),
+        F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), zero).alias("_out"),
+    )
+    return agg.select(
+        *ACCOUNT_KEYS, "month", "spending_category", "row_count", "suggested_rows",
+        F.col("_in").cast("decimal(18,4)").alias("money_in"),
+        F.abs("_out").cast("decimal(18,4)").alias("money_out"),
+    )

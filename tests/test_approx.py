@@ -102,3 +102,13 @@ def test_category_classifier_holdout_accuracy(spark):
     assert acc >= 0.85
     assert joined.where(F.col("predicted_category").isNull()).count() == 0
     assert pred.count() == truth.count()
+
+
+def test_category_month_spend_covers_every_dated_line(spark, sf0001):
+    out = insights.category_month_spend(spark, sf0001)
+    cleansed = ledger.cleanse_statement(spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet")))
+    dated = cleansed.where(F.col("datetime").isNotNull())
+    assert out.agg(F.sum("row_count")).first()[0] == dated.count()
+    assert out.where(F.col("spending_category").isNull()).count() == 0
+    net = out.agg(F.sum(F.col("money_in") - F.col("money_out"))).first()[0]
+    assert net == dated.agg(F.sum("amount")).first()[0]
