@@ -14,6 +14,7 @@ from moneyloom.functions.formatting import normalized_name
 from moneyloom.functions.parsing import pound_amount, try_day_first
 from moneyloom.operators import pensions as P
 from moneyloom.operators import timeseries as T
+from moneyloom.sources.layers import materialize
 from moneyloom.sources.tables import BALANCE_SHEET_ROWS, CASHFLOW_ROWS, TRACKED_PLATFORMS, read_table
 
 SNAPSHOT_COMPARE = ("entry_time", "platform", "entry_value", "notes", "token_amount")
@@ -41,8 +42,18 @@ def cleansed_worksheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.cleanse_worksheets(current_landings(spark, data_dir), _tracked(spark, data_dir))
 
 
+def stored_worksheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed current worksheets stored once in the shared folder.
+
+    The performance plan reads its input in several branches (key
+    qualification, events, per-range summaries); starting from this copy
+    resolves the newest landings and parses each row once.
+    """
+    return materialize(cleansed_worksheets(spark, data_dir), "cleansed-worksheets")
+
+
 def performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.performance_series(cleansed_worksheets(spark, data_dir))
+    return P.performance_series(stored_worksheets(spark, data_dir))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +383,7 @@ FROM f GROUP BY holder_id, platform"""
 
 def cash_invested_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final cash invested of each series against its summed dated contributions."""
-    cleansed = cleansed_worksheets(spark, data_dir)
+    cleansed = stored_worksheets(spark, data_dir)
     return P.cash_reconciliation(P.performance_series(cleansed), cleansed)
 
 
