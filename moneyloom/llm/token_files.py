@@ -19,6 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -140,6 +141,12 @@ class Encoder:
             yield b"".join([self._known[w] if k is None else k for w, k in zip(row, known, strict=True)] if None in known else known)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> Encoder:
+    """The worker's encoder; it outlives a task, so later tasks know the words of earlier ones."""
+    return Encoder(path)
+
+
 def write_file(uri: str, documents: Iterable[tuple[int | None, bytes]], bits: int) -> tuple[int, int]:
     """Write documents, given as id and 4-byte token ids, as one file; returns their number and that of all ids."""
     records, offsets, held, size, total = [], [0], [], 0, 0
@@ -214,7 +221,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     one ``doc_id`` stand next to each other, ordered by text.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         bits = max(encoder.size - 1, end_id).bit_length()
         closing = np.array([end_id], "<u4").tobytes()
         rows = ((None if pd.isna(i) else int(i), ids + closing)
