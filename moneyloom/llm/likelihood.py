@@ -36,8 +36,8 @@ CONTEXT_WORDS = 4_096
 #: Passes of gradient updates, each over another part of the training texts.
 PASSES = 2
 RATE, CAUTION = 0.5, 30.0
-#: Words in one gradient step.
-STEP = 1 << 15
+#: Words in one gradient step, and words that are counted or scored at once.
+LESSON, STEP = 1 << 12, 1 << 15
 DISCOUNT = 0.75
 _END = np.uint64(0x5EED0F7E47)
 
@@ -188,7 +188,7 @@ def _trained(docs: DataFrame, model: ClassModel) -> ClassModel:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(shared.value, weights=shared.value.weights.copy())
         seen = np.zeros(ROWS + 1, np.float32)
-        for _, words, starts in _token_batches(batches, STEP):
+        for _, words, starts in _token_batches(batches, LESSON):
             own.learn(own.places(words), starts, seen)
         change = np.hstack([(own.weights - shared.value.weights) * seen[:, None], seen[:, None]])[:-1]
         if seen.any():
