@@ -11,18 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain signed decimal: optional sign, digits, optional point and digits,
-# optionally surrounded by spaces.  Anything else (thousands separators,
+# optionally surrounded by spaces.  Patterns end with \z, as $ would also match
+# before a final line break.  Anything else (thousands separators,
 # currency signs, exponents, "N/A", blanks) is not a plain number.
-PLAIN_DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+PLAIN_DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 # Statement timestamps: dd-mm-yyyy HH:MM:SS with a 1 to 9 digit fraction.
 STATEMENT_DATETIME_PATTERN = (
-    r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,9})$"
+    r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,9})\z"
 )
 
 # Worksheet dates read day-first: d/M/yyyy, optionally followed by H:mm or H:mm:ss.
 DAY_FIRST_PATTERN = (
-    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?\z"
 )
 
 # Spark datetime pattern for statement timestamps; nine S letters accept 1 to 9

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from moneyloom.functions.categories import CategoryRule, categorize
 from moneyloom.functions.parsing import plain_decimal, statement_datetime
+from moneyloom.sources.layers import materialize_ranges
 
 ACCOUNT_KEYS = ("account_id", "currency")
 SOURCE_ORDER = ("landed_at", "file_name", "line_no")
@@ -215,13 +216,8 @@ def rolling_spend(cleansed: DataFrame, days: int = 30, keys: Sequence[str] = ACC
 
 
 def _range_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Split rows, globally ordered by keys then ``order``, into contiguous ranges.
-
-    ``repartitionByRange`` picks its bounds from a sample of the sort keys, so a
-    key (or a single day) holding a large share of the rows is cut across many
-    ranges; ``_seg`` numbers the ranges in order.
-    """
-    return df.repartitionByRange(*[F.asc(k) for k in keys], *order).withColumn("_seg", F.spark_partition_id())
+    """Rows stored in contiguous ranges of keys and then ``order``; ``_seg`` numbers the ranges."""
+    return materialize_ranges(df, [*[F.asc(k) for k in keys], *order], "_seg", "ledger-ranges")
 
 
 def chronological_positions(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moneyloom.sources.layers import materialize_ranges
+
 PENSION_KEYS = ("holder_id", "platform")
 SNAPSHOTS = "snapshots"
 CASHFLOWS = "cashflows"
@@ -50,14 +52,12 @@ def bucketed_scan(
 ) -> DataFrame:
     """Add ordered scans per key; ``order`` must be unique within a key.
 
-    Without an explicit ``bucket`` the rows are range-partitioned by (keys,
+    Without an explicit ``bucket`` the rows are stored in ranges of (keys,
     order) and each range is a bucket: the sampled range bounds cut a key that
     holds a large share of the rows into many buckets whatever its time spread.
     """
     if bucket is None:
-        base = df.repartitionByRange(*[F.asc(k) for k in keys], F.asc(order)).withColumn(
-            "_bucket", F.spark_partition_id()
-        )
+        base = materialize_ranges(df, [*[F.asc(k) for k in keys], F.asc(order)], "_bucket", "series-ranges")
     else:
         base = df.withColumn("_bucket", bucket)
     for s in scans:

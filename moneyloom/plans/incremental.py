@@ -1,21 +1,18 @@
 """Incremental upkeep of the cleansed ledger and the daily balance table.
 
-Statement files arrive over time.  Instead of recomputing everything, each
-batch of whole files is merged into the stored tables:
-
-* The cleansed table is Parquet partitioned by (``bucket``, ``month``), where
-  ``bucket`` hashes (account_id, currency) into a fixed number of buckets and
-  ``month`` is the transaction month.  Every dedup group lies inside one
-  partition, so a batch only reads and rewrites the partitions its lines touch
-  (dynamic partition overwrite), never the whole table.
-* The daily table uses the same partitioning; the (account, currency, date)
-  days a batch touches are recomputed from all cleansed rows seen so far and
-  replace their old rows, other days are kept as they were.
-* A batch log records the files each committed merge consumed.  A restart
-  skips logged files; a batch cut short before its log entry is simply merged
-  again.  The merge keeps, per transaction, the line first in source order, so
-  merging a line twice changes nothing and the result never depends on how
-  files were split into batches.
+Statement files arrive over time.  Each batch of whole files adds to a store
+instead of recomputing it (see ``moneyloom.sources.commits``):
+
+* A batch's typed lines, deduplicated among themselves, are written as new files
+  by transaction month.  Reading keeps, per transaction, the line first in source
+  order, so merging a line twice changes nothing and the result never depends on
+  how files were split into batches.
+* The (account, currency, date) days that a batch touches are recomputed from
+  all lines seen so far and written as new revisions; readers take each day's
+  latest one.  Other days are neither read nor written.
+* One manifest per batch publishes all of it, with the files the batch consumed.
+  A restart skips consumed files; a batch cut short is simply merged again.
+* ``compact`` rewrites the store as one batch when many have piled up.
 
 The same ``merge_batch`` runs inside Structured Streaming's ``foreachBatch``
 (see ``moneyloom.streaming``).
@@ -30,18 +27,19 @@ from pyspark.sql import functions as F
 
 from moneyloom.operators import ledger
 from moneyloom.sources import layers as L
+from moneyloom.sources.commits import CommitLog, latest_rows
 from moneyloom.sources.tables import STATEMENT_LINES, read_table
 
-BUCKETS = 64
-MAX_AFFECTED_PARTITIONS = 100_000
-MAX_BATCHES = 100_000
 KEYS = list(ledger.ACCOUNT_KEYS)
-
-CLEANSED_STATE_COLUMNS = (*ledger.CLEANSED_COLUMNS, "bucket", "month")
-DAILY_STATE_SCHEMA = (
+CLEANSED_SCHEMA = (
+    "account_id bigint, currency string, datetime timestamp_ntz, amount decimal(18,4), "
+    "running_balance decimal(18,4), transaction_type string, description string, "
+    "landed_at timestamp_ntz, file_name string, line_no bigint, month string"
+)
+DAILY_SCHEMA = (
     "account_id bigint, currency string, date date, opening_balance double, closing_balance double, "
     "net_change double, transaction_count bigint, deposits double, withdrawals double, fees double, "
-    "lowest_balance double, bucket int, month string"
+    "lowest_balance double, revision bigint"
 )
 DAILY_COLUMNS = (
     "account_id", "currency", "date", "opening_balance", "closing_balance", "net_change",
@@ -51,166 +49,95 @@ DAILY_COLUMNS = (
 
 @dataclass(frozen=True)
 class LedgerStore:
-    """Folders of one incrementally maintained ledger.
-
-    ``buckets`` is part of the stored layout: size it so one (bucket, month)
-    partition stays a comfortable rewrite (more buckets for more accounts),
-    and keep it fixed for the life of the store.
-    """
+    """Folder of one incrementally maintained ledger."""
 
     root: str
-    buckets: int = BUCKETS
 
     @property
-    def cleansed(self) -> str:
-        return f"{self.root.rstrip('/')}/cleansed"
-
-    @property
-    def daily(self) -> str:
-        return f"{self.root.rstrip('/')}/daily"
-
-    @property
-    def batch_log(self) -> str:
-        return f"{self.root.rstrip('/')}/batch_log"
-
-
-def _partition_cols(df: DataFrame, ts: str, buckets: int = BUCKETS) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("account_id", "currency"), F.lit(buckets)).cast("int")
-    return df.withColumn("bucket", bucket).withColumn("month", F.date_format(ts, "yyyy-MM"))
-
-
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _read_partitions(spark: SparkSession, path: str, parts: list[tuple[int, str | None]], schema: str) -> DataFrame | None:
-    """Rows of the given (bucket, month) partitions, listing only their folders.
-
-    Returns None when none of them exists yet.
-    """
-    if not parts or not L.path_exists(spark, path):
-        return None
-    root = path.rstrip("/")
-    dirs = [f"{root}/bucket={b}/month={NULL_PARTITION if m is None else m}" for b, m in parts]
-    present = [d for d in dirs if L.path_exists(spark, d)]
-    if not present:
-        return None
-    return spark.read.schema(schema).option("basePath", root).parquet(*present)
-
-
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (df.repartition("bucket", "month").write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "month").parquet(path))
-
-
-def _affected(df: DataFrame) -> list[tuple[int, str | None]]:
-    rows = df.select("bucket", "month").distinct().limit(MAX_AFFECTED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_AFFECTED_PARTITIONS:
-        raise ValueError("a batch touches too many partitions; use smaller batches")
-    return [(r.bucket, r.month) for r in rows]
-
-
-def _cleansed_schema() -> str:
-    return (
-        "account_id bigint, currency string, datetime timestamp_ntz, amount decimal(18,4), "
-        "running_balance decimal(18,4), transaction_type string, description string, "
-        "landed_at timestamp_ntz, file_name string, line_no bigint, bucket int, month string"
-    )
-
-
-def merge_batch(spark: SparkSession, store: LedgerStore, lines: DataFrame, batch_id: int, refresh_daily: bool = True,
-                replace_log: bool = False) -> None:
-    """Merge one batch of raw statement lines into the stored tables, then log its files.
-
-    ``replace_log`` lets a replayed batch (same id, same files) rewrite its log entry.
-    """
-    typed = _partition_cols(ledger.type_statement_lines(lines), "datetime", store.buckets)
-    typed = L.materialize(typed, "ledger-batch")
-    parts = _affected(typed)
-    if parts:
-        existing = _read_partitions(spark, store.cleansed, parts, _cleansed_schema())
-        combined = typed.select(*CLEANSED_STATE_COLUMNS)
-        if existing is not None:
-            combined = combined.unionByName(existing.select(*CLEANSED_STATE_COLUMNS))
-        merged = ledger.dedupe_transactions(combined.drop("bucket", "month"))
-        merged = L.materialize(_partition_cols(merged, "datetime", store.buckets).select(*CLEANSED_STATE_COLUMNS), "ledger-merged")
-        _overwrite_partitions(merged, store.cleansed)
-        if refresh_daily:
-            _refresh_days(spark, store, typed, merged, parts)
-    files = lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    files.write.mode("overwrite" if replace_log else "errorifexists").parquet(f"{store.batch_log}/batch={batch_id:08d}")
-
-
-def _refresh_days(spark: SparkSession, store: LedgerStore, typed: DataFrame, merged: DataFrame,
-                  parts: list[tuple[int, str | None]]) -> None:
-    """Recompute the days a batch touched from all cleansed rows of their partitions.
-
-    A day lies in the same (bucket, month) partition in both tables, so the
-    partitions the merge touched bound the daily partitions to rewrite.
-    """
-    days = typed.where(F.col("datetime").isNotNull()).select(*KEYS, F.to_date("datetime").alias("date")).distinct()
-    touched = merged.withColumn("date", F.to_date("datetime")).join(days, [*KEYS, "date"], "left_semi").drop("date")
-    totals = ledger.daily_totals(touched.drop("bucket", "month"))
+    def log(self) -> CommitLog:
+        return CommitLog(self.root)
+
+
+def _lines(spark: SparkSession, store: LedgerStore) -> DataFrame:
+    return store.log.read(spark, "cleansed", CLEANSED_SCHEMA)
+
+
+def merge_batch(spark: SparkSession, store: LedgerStore, lines: DataFrame, batch_id: int, refresh_daily: bool = True) -> None:
+    """Merge one batch of raw statement lines and publish it together with its revised days."""
+    log = store.log
+    revision = log.next_revision(spark)
+    typed = ledger.dedupe_transactions(ledger.type_statement_lines(lines)).select(*ledger.CLEANSED_COLUMNS)
+    parts = {
+        "cleansed": log.write_part(typed.withColumn("month", F.date_format("datetime", "yyyy-MM")), "cleansed", "month"),
+        "files": log.write_part(lines.select("file_name").distinct(), "files"),
+    }
+    if refresh_daily:
+        fresh = spark.read.schema(CLEANSED_SCHEMA).parquet(parts["cleansed"])
+        parts["daily"] = log.write_part(_revised_days(fresh, _lines(spark, store), revision), "daily")
+    log.commit(spark, revision, batch_id, parts)
+
+
+def _revised_days(fresh: DataFrame, earlier: DataFrame, revision: int) -> DataFrame:
+    """Balances of the days that ``fresh`` lines touch, from these and all earlier lines."""
+    days = fresh.where(F.col("datetime").isNotNull()).select(*KEYS, "month", F.to_date("datetime").alias("date")).distinct()
+    # The touched months name the folders to read; there are no more of them than calendar months.
+    months = [r.month for r in days.select("month").distinct().collect()]
+    seen = earlier.where(F.col("month").isin(months)).withColumn("date", F.to_date("datetime"))
+    seen = seen.join(days, [*KEYS, "month", "date"], "left_semi").select(*fresh.columns)
+    totals = ledger.daily_totals(ledger.dedupe_transactions(fresh.where(F.col("datetime").isNotNull()).unionByName(seen).drop("month")))
     balances = ledger.daily_balances_from_totals(totals.withColumnRenamed("lowest_balance", "_lowest"), [*KEYS, "_lowest"])
-    fresh = _partition_cols(
-        balances.select(*DAILY_COLUMNS, F.col("_lowest").cast("double").alias("lowest_balance")), "date", store.buckets
-    )
-    existing = _read_partitions(spark, store.daily, parts, DAILY_STATE_SCHEMA)
-    out = fresh
-    if existing is not None:
-        kept = existing.join(fresh.select(*KEYS, "date"), [*KEYS, "date"], "left_anti")
-        out = fresh.unionByName(kept)
-    _overwrite_partitions(L.materialize(out, "ledger-daily"), store.daily)
+    return balances.select(*DAILY_COLUMNS, F.col("_lowest").cast("double").alias("lowest_balance"), F.lit(revision).cast("bigint").alias("revision"))
 
 
-def consumed_files(spark: SparkSession, store: LedgerStore) -> DataFrame | None:
-    if not L.path_exists(spark, store.batch_log):
-        return None
-    return spark.read.parquet(store.batch_log).select("file_name")
+def compact(spark: SparkSession, store: LedgerStore) -> None:
+    """Rewrite the live rows of the store as one batch; earlier files stay until someone removes them."""
+    log = store.log
+    revision = log.next_revision(spark)
+    cleansed = read_cleansed(spark, store).withColumn("month", F.date_format("datetime", "yyyy-MM"))
+    daily = latest_rows(log.read(spark, "daily", DAILY_SCHEMA), [*KEYS, "date"])
+    log.commit(spark, revision, -revision, {
+        "cleansed": log.write_part(cleansed, "cleansed", "month"), "daily": log.write_part(daily, "daily"),
+    }, whole=True)
 
 
-def plan_batches(lines: DataFrame, unit: str = "month") -> list[str]:
-    """Landing windows (by ``unit`` of each file's first landing) in time order."""
-    per_file = lines.groupBy("file_name").agg(F.min("landed_at").alias("_landed"))
-    windows = per_file.select(F.date_trunc(unit, "_landed").alias("w")).distinct().orderBy("w")
-    rows = windows.limit(MAX_BATCHES + 1).collect()
-    if len(rows) > MAX_BATCHES:
-        raise ValueError("too many landing windows; choose a coarser batch unit")
-    return [r.w for r in rows]
+def consumed_files(spark: SparkSession, store: LedgerStore) -> DataFrame:
+    """Names of the files that committed batches have merged."""
+    return store.log.read(spark, "files", "file_name string", every=True)
 
 
 def run_incremental(spark: SparkSession, lines: DataFrame, store: LedgerStore, unit: str = "month",
                     refresh_daily: bool = True) -> int:
-    """Merge every unconsumed file, one landing window at a time; returns batches run."""
-    with_window = lines.join(
-        lines.groupBy("file_name").agg(F.date_trunc(unit, F.min("landed_at")).alias("_w")), ["file_name"]
-    )
-    done = consumed_files(spark, store)
-    if done is not None:
-        with_window = with_window.join(done, ["file_name"], "left_anti")
-    start = 0
-    if L.path_exists(spark, store.batch_log):
-        last = spark.read.parquet(store.batch_log).agg(F.max("batch_id")).first()[0]
-        start = 0 if last is None else int(last) + 1
-    n = 0
-    for i, w in enumerate(plan_batches(with_window, unit)):
-        batch = with_window.where(F.col("_w") == F.lit(w)).drop("_w")
-        merge_batch(spark, store, batch, start + i, refresh_daily)
-        n += 1
-    return n
+    """Merge every unconsumed file, one landing window at a time; returns batches run.
+
+    A file belongs to the window (``unit``) of its first landing.  The new lines
+    are written once by window, so each batch reads its own files only.
+    """
+    window = F.date_format(F.date_trunc(unit, F.min("landed_at")), "yyyyMMddHHmmss").alias("_window")
+    files = lines.groupBy("file_name").agg(window).join(consumed_files(spark, store), ["file_name"], "left_anti")
+    landed = store.log.write_part(lines.join(files, ["file_name"]).select(*lines.columns, "_window"), "landing", "_window")
+    table = spark.read.schema(lines.withColumn("_window", F.lit("")).schema).parquet(landed)
+    windows = [r[0] for r in table.select("_window").distinct().orderBy("_window").collect()]
+    start = 1 + max((e.batch_id for e in store.log.entries(spark)), default=-1)
+    for n, name in enumerate(windows):
+        merge_batch(spark, store, table.where(F.col("_window") == name).drop("_window"), start + n, refresh_daily)
+    return len(windows)
 
 
 def read_cleansed(spark: SparkSession, store: LedgerStore) -> DataFrame:
-    return spark.read.schema(_cleansed_schema()).parquet(store.cleansed).select(*ledger.CLEANSED_COLUMNS)
+    return ledger.dedupe_transactions(_lines(spark, store).drop("month")).select(*ledger.CLEANSED_COLUMNS)
+
+
+def _daily(spark: SparkSession, store: LedgerStore) -> DataFrame:
+    return latest_rows(store.log.read(spark, "daily", DAILY_SCHEMA), [*KEYS, "date"])
 
 
 def read_daily(spark: SparkSession, store: LedgerStore) -> DataFrame:
-    return spark.read.schema(DAILY_STATE_SCHEMA).parquet(store.daily).select(*DAILY_COLUMNS)
+    return _daily(spark, store).select(*DAILY_COLUMNS)
 
 
 def read_negative_days(spark: SparkSession, store: LedgerStore) -> DataFrame:
-    """Standing overdraft alerts: stored days that currently close below zero."""
-    daily = spark.read.schema(DAILY_STATE_SCHEMA).parquet(store.daily)
-    return daily.where(F.col("closing_balance") < 0).select(
+    """Standing overdraft alerts: days that currently close below zero."""
+    return _daily(spark, store).where(F.col("closing_balance") < 0).select(
         *KEYS, "date", "closing_balance", "lowest_balance", "transaction_count"
     )
 

@@ -18,7 +18,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneyloom.functions.formatting import platform_slug
@@ -156,28 +156,22 @@ def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Cut a DataFrame's lineage by storing it in the shared folder.
+    """Cut a DataFrame's lineage by writing it to the shared folder and reading it back.
 
-    Uses a reliable ``checkpoint()`` when the session has a checkpoint folder,
-    otherwise writes a Parquet table under the shared work folder and reads it
-    back.  Either way the data survives the loss of any executor, and later
-    jobs start from the stored rows instead of recomputing the plan.
+    The data survives the loss of any executor, and later jobs start from the
+    stored rows instead of recomputing the plan.
     """
-    spark = df.sparkSession
-    try:
-        has_dir = spark.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        has_dir = False
-    if not has_dir and spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        has_dir = True
-    if has_dir:
-        # Without a cached copy, writing the checkpoint would compute the plan a second time.
-        df.persist()
-        try:
-            return df.checkpoint(eager=True)
-        finally:
-            df.unpersist()
-    path = fresh_run_dir(spark, purpose)
+    path = fresh_run_dir(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_ranges(df: DataFrame, order: Sequence[Column], number: str, purpose: str) -> DataFrame:
+    """Store the rows in contiguous ranges of ``order``; column ``number`` counts the ranges.
+
+    The ranges' bounds come from a sample, so a key that holds a large share of
+    the rows is cut across many of them.  Sampling again would give other bounds:
+    the rows are stored with their range's number, and whatever is derived from
+    them agrees on it.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn(number, F.spark_partition_id()), purpose)

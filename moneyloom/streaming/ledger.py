@@ -19,8 +19,17 @@ from moneyloom.operators import pensions as P
 from moneyloom.operators import timeseries as T
 from moneyloom.plans.incremental import LedgerStore, merge_batch
 from moneyloom.sources import layers as L
+from moneyloom.sources.commits import CommitLog
 
-HOLDER_BUCKETS = 16
+LANDING_SCHEMA = (
+    "sheet string, holder_id bigint, sheet_version string, row_no bigint, entry_time string, platform string, "
+    "entry_value string, token_amount string, notes string, revision bigint"
+)
+FIGURES_SCHEMA = (
+    "holder_id bigint, platform string, timestamp timestamp_ntz, pension_value double, cash_invested double, "
+    "gain_loss_absolute double, gain_loss_percentage double, value_label string, cash_label string, "
+    "gain_label string, percentage_label string, revision bigint"
+)
 
 
 def start_statement_stream(
@@ -34,7 +43,7 @@ def start_statement_stream(
     """Cleanse streaming statement lines into ``store`` (and refresh its daily table)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, store, batch, batch_id, refresh_daily, replace_log=True)
+        merge_batch(batch.sparkSession, store, batch, batch_id, refresh_daily)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if name:
@@ -47,64 +56,26 @@ def start_statement_stream(
 # Pension worksheets
 
 
-def _sheet_state_path(root: str) -> str:
-    return f"{root.rstrip('/')}/sheets"
-
-
-def _figures_path(root: str) -> str:
-    return f"{root.rstrip('/')}/figures"
-
-
-SHEET_STATE_SCHEMA = (
-    "sheet string, holder_id bigint, sheet_version string, row_no bigint, entry_time string, platform string, "
-    "entry_value string, token_amount string, notes string, hbucket int"
-)
-
-
-def _holder_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("hbucket", F.pmod(F.xxhash64("holder_id"), F.lit(HOLDER_BUCKETS)).cast("int"))
-
-
-def merge_landings(spark: SparkSession, root: str, landings: DataFrame, tracked: Sequence[str]) -> None:
-    """Apply one batch of worksheet landing rows and refresh the touched holders' figures.
+def merge_landings(spark: SparkSession, root: str, landings: DataFrame, tracked: Sequence[str], batch_id: int) -> None:
+    """Add one batch of worksheet landing rows and recompute the figures of the holders in it.
 
-    A landing replaces every stored row of its holder and sheet when its stamp is
-    newer than the stored one; older landings change nothing.
+    Of each holder's worksheet the newest landing counts, whatever order the
+    landings arrive in and however many batches one is split over.  The batch's
+    rows and the figures are published together; a batch merged again replaces
+    what it brought the first time.
     """
-    incoming = L.materialize(_holder_bucket(landings), "pension-batch")
-    newest = incoming.groupBy("sheet", "holder_id").agg(F.max("sheet_version").alias("_v"))
-    state_path = _sheet_state_path(root)
-    buckets = [r.hbucket for r in incoming.select("hbucket").distinct().collect()]
-    if not buckets:
-        return
-    if L.path_exists(spark, state_path):
-        stored = spark.read.schema(SHEET_STATE_SCHEMA).parquet(state_path).where(F.col("hbucket").isin(*buckets))
-    else:
-        stored = spark.createDataFrame([], SHEET_STATE_SCHEMA)
-    stored_v = stored.groupBy("sheet", "holder_id").agg(F.max("sheet_version").alias("_stored"))
-    winners = newest.join(stored_v, ["sheet", "holder_id"], "left").where(
-        F.col("_stored").isNull() | (F.col("_v") > F.col("_stored"))
-    ).select("sheet", "holder_id", F.col("_v").alias("sheet_version"))
-    fresh = incoming.join(winners, ["sheet", "holder_id", "sheet_version"], "left_semi")
-    kept = stored.join(winners.select("sheet", "holder_id"), ["sheet", "holder_id"], "left_anti")
-    new_state = L.materialize(fresh.unionByName(kept.select(*fresh.columns)), "pension-state")
-    changed = L.materialize(winners.select("holder_id").distinct(), "pension-changed")
-    (new_state.repartition("hbucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("hbucket").parquet(state_path))
-    if not changed.isEmpty():
-        _refresh_figures(spark, root, changed, tracked)
-
-
-def _refresh_figures(spark: SparkSession, root: str, changed: DataFrame, tracked: Sequence[str]) -> None:
-    """Recompute figures of the changed holders; other holders' rows carry over."""
-    current = spark.read.schema(SHEET_STATE_SCHEMA).parquet(_sheet_state_path(root)).join(changed, ["holder_id"], "left_semi")
-    landed = current.select(*P.LANDING_COLUMNS)
-    figures = P.latest_figures(P.performance_series(P.cleanse_worksheets(landed, tracked)))
-    figures_dir = _figures_path(root)
-    if L.committed_versions(spark, figures_dir):
-        previous = L.read_latest(spark, figures_dir).join(changed, ["holder_id"], "left_anti")
-        figures = figures.unionByName(previous)
-    L.write_version(figures, figures_dir, L.new_stamp())
+    log = CommitLog(root)
+    revision = log.next_revision(spark)
+    landed = landings.select(*P.LANDING_COLUMNS, F.lit(revision).cast("bigint").alias("revision"))
+    parts = {"landings": log.write_part(landed, "landings")}
+    fresh = spark.read.schema(LANDING_SCHEMA).parquet(parts["landings"])
+    earlier = log.read(spark, "landings", LANDING_SCHEMA, without_batch=batch_id)
+    rows = fresh.unionByName(earlier.join(fresh.select("holder_id").distinct(), ["holder_id"], "left_semi"))
+    newest = rows.groupBy("sheet", "holder_id").agg(F.max("sheet_version").alias("sheet_version"))
+    current = L.materialize(rows.join(newest, ["sheet", "holder_id", "sheet_version"], "left_semi"), "pension-sheets")
+    figures = P.latest_figures(P.performance_series(P.cleanse_worksheets(current.select(*P.LANDING_COLUMNS), tracked)))
+    parts["figures"] = log.write_part(figures.withColumn("revision", F.lit(revision).cast("bigint")), "figures")
+    log.commit(spark, revision, batch_id, parts)
 
 
 def start_pension_stream(
@@ -123,7 +94,7 @@ def start_pension_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_landings(batch.sparkSession, root, batch, tracked)
+        merge_landings(batch.sparkSession, root, batch, tracked, batch_id)
 
     writer = both.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -131,4 +102,7 @@ def start_pension_stream(
 
 
 def read_pension_figures(spark: SparkSession, root: str) -> DataFrame:
-    return L.read_latest(spark, _figures_path(root))
+    """Figures of each holder as of the last batch that held the holder's rows; none where no platform qualifies any more."""
+    log = CommitLog(root)
+    last = log.read(spark, "landings", LANDING_SCHEMA).groupBy("holder_id").agg(F.max("revision").alias("revision"))
+    return log.read(spark, "figures", FIGURES_SCHEMA).join(last, ["holder_id", "revision"], "left_semi").drop("revision")
