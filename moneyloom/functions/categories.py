@@ -18,8 +18,6 @@ from moneyloom.functions.parsing import strip_white_space
 
 OTHER = "other"
 
-# Largest rule table turned into an expression; a bigger table is a mistake.
-MAX_RULES = 1000
 
 
 @dataclass(frozen=True)
@@ -42,15 +40,8 @@ TRANSACTION_TYPES = ("fee", "transfer_in", "transfer_out", "card", OTHER)
 
 
 def rules_from_table(rules: DataFrame) -> tuple[CategoryRule, ...]:
-    """Load a (rule_order, match_kind, pattern, label) table, checking its size."""
-    rows = (
-        rules.select("rule_order", "match_kind", "pattern", "label")
-        .orderBy("rule_order")
-        .limit(MAX_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"category rule table has more than {MAX_RULES} rules")
+    """Load a (rule_order, match_kind, pattern, label) table."""
+    rows = rules.select("rule_order", "match_kind", "pattern", "label").orderBy("rule_order").collect()
     out = []
     for r in rows:
         if r.match_kind not in ("equals", "starts_with"):

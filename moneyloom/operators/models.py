@@ -8,6 +8,7 @@ computed with grouped aggregates, so no series or group is gathered in one place
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -62,35 +63,34 @@ def predict_categories(model, lines: DataFrame, output: str = "predicted_categor
 # Balance forecast
 
 
-def balance_forecast(daily: DataFrame, keys: Sequence[str], horizon: int = 30, history_days: int = 90) -> DataFrame:
+def balance_forecast(daily: DataFrame, keys: Sequence[str], horizon: int = 30, half_life: float = 30.0) -> DataFrame:
     """Next ``horizon`` days of closing balance per key from a least-squares trend.
 
-    The trend is fitted on the closing balances of the key's last
-    ``history_days`` calendar days of activity; the forecast starts from the
+    The trend is fitted on all closing balances of the key; a day counts half as
+    much as one that is ``half_life`` days younger.  The forecast starts from the
     last observed close and adds the trend per day, with a band of two residual
     standard deviations.
     """
     x = F.unix_date("date").cast("double")
     last = daily.groupBy(*keys).agg(F.max("date").alias("_last_date"))
-    recent = daily.join(last, list(keys)).where(
-        (F.col("date") > F.date_sub("_last_date", history_days)) & F.col("closing_balance").isNotNull()
-    ).withColumn("_x", x - F.unix_date("_last_date").cast("double"))
-    y = F.col("closing_balance")
-    fit = recent.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("_x").alias("_sx"), F.sum(y).alias("_sy"),
-        F.sum(F.col("_x") * F.col("_x")).alias("_sxx"), F.sum(F.col("_x") * y).alias("_sxy"),
-        F.sum(y * y).alias("_syy"),
+    dated = daily.join(last, list(keys)).where(F.col("closing_balance").isNotNull())
+    dated = dated.withColumn("_x", x - F.unix_date("_last_date").cast("double"))
+    y, w = F.col("closing_balance"), F.exp(F.col("_x") * (math.log(2) / half_life))
+    fit = dated.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_points"), F.sum(w).alias("_n"),
+        F.sum(w * F.col("_x")).alias("_sx"), F.sum(w * y).alias("_sy"),
+        F.sum(w * F.col("_x") * F.col("_x")).alias("_sxx"), F.sum(w * F.col("_x") * y).alias("_sxy"),
+        F.sum(w * y * y).alias("_syy"),
         F.max(F.struct("date", y.alias("v"))).alias("_last"),
     )
     denom = F.col("_n") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when(denom != 0, (F.col("_n") * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
+    slope = F.when((F.col("_points") > 1) & (denom > 0), (F.col("_n") * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
     intercept = (F.col("_sy") - slope * F.col("_sx")) / F.col("_n")
     sse = (F.col("_syy") - intercept * F.col("_sy") - slope * F.col("_sxy"))
-    sigma = F.when(F.col("_n") > 2, F.sqrt(F.greatest(sse, F.lit(0.0)) / (F.col("_n") - 2))).otherwise(F.lit(0.0))
+    sigma = F.when(F.col("_points") > 2, F.sqrt(F.greatest(sse, F.lit(0.0)) / F.col("_n") * F.col("_points") / (F.col("_points") - 2))).otherwise(F.lit(0.0))
     params = fit.select(
         *keys, F.col("_last.date").alias("last_date"), F.col("_last.v").alias("last_close"),
-        slope.alias("trend_per_day"), sigma.alias("_sigma"), F.col("_n").alias("history_points"),
+        slope.alias("trend_per_day"), sigma.alias("_sigma"), F.col("_points").alias("history_points"),
     )
     steps = params.withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     point = F.col("last_close") + F.col("trend_per_day") * F.col("horizon_days")
@@ -147,13 +147,12 @@ def pension_projection(
     cashflows: DataFrame,
     keys: Sequence[str],
     months: int = 12,
-    max_growth: float = 1.0,
-    min_growth: float = -0.5,
 ) -> DataFrame:
     """Project each key's value month by month from growth and recent contributions.
 
-    Growth is the key's time-weighted return annualised over its valuation span
-    (bounded to [min_growth, max_growth]); the monthly contribution is the
+    Growth is the key's time-weighted return as a yearly rate.  A span of less
+    than a year is not extrapolated: its return counts as that of a whole year.
+    The monthly contribution is the
     average over the twelve months before its last event.  Value after m months
     is V·r^m + c·(r^m − 1)/(r − 1) with r the monthly growth factor.
     """
@@ -163,9 +162,9 @@ def pension_projection(
              F.col("_l.cash_invested").alias("_c"))
     years = F.timestamp_diff("DAY", F.col("first_valuation_at"), F.col("last_valuation_at")) / F.lit(365.0)
     growth = F.when(
-        F.col("twr").isNotNull() & (years > 0) & (F.col("twr") > -1), F.pow(F.lit(1.0) + F.col("twr"), F.lit(1.0) / years) - 1
+        F.col("twr").isNotNull() & (years > 0) & (F.col("twr") > -1), F.pow(F.lit(1.0) + F.col("twr"), F.lit(1.0) / F.greatest(years, F.lit(1.0))) - 1
     ).otherwise(F.lit(0.0))
-    g = twr.select(*keys, F.least(F.greatest(growth, F.lit(min_growth)), F.lit(max_growth)).alias("annual_growth"))
+    g = twr.select(*keys, growth.alias("annual_growth"))
     recent = cashflows.join(last.select(*keys, "as_of"), list(keys)).where(
         (F.col("timestamp") > F.col("as_of") - F.expr("INTERVAL 365 DAYS")) & (F.col("timestamp") <= F.col("as_of"))
     ).groupBy(*keys).agg((F.coalesce(F.sum("value"), F.lit(0)).cast("double") / 12.0).alias("monthly_contribution"))

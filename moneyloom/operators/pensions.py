@@ -21,9 +21,6 @@ from moneyloom.operators.timeseries import (
 # Pension providers reported when no tracked-platforms table is given (exact names).
 DEFAULT_TRACKED_PLATFORMS = ("Wahed", "Standard Life")
 
-# Largest tracked-platform list inlined into a filter.
-MAX_TRACKED = 10_000
-
 REQUIRED_WORKSHEET_COLUMNS = ("platform", "entry_value", "entry_time")
 
 LANDING_COLUMNS = (
@@ -32,12 +29,10 @@ LANDING_COLUMNS = (
 
 
 def tracked_list(tracked: DataFrame | None) -> tuple[str, ...]:
-    """Tracked platform names from a (platform, ...) table, size-checked."""
+    """Tracked platform names from a (platform, ...) table."""
     if tracked is None:
         return DEFAULT_TRACKED_PLATFORMS
-    rows = tracked.select("platform").where(F.col("platform").isNotNull()).distinct().limit(MAX_TRACKED + 1).collect()
-    if len(rows) > MAX_TRACKED:
-        raise ValueError(f"more than {MAX_TRACKED} tracked platforms")
+    rows = tracked.select("platform").where(F.col("platform").isNotNull()).distinct().collect()
     return tuple(sorted(r.platform for r in rows))
 
 

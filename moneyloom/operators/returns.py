@@ -26,8 +26,8 @@ from moneyloom.sources.layers import materialize
 
 RATE_LOW = -0.9999
 RATE_HIGH = 100.0
-GRID_POINTS = 400
-SPLITS = 128
+GRID_POINTS = 100
+SPLITS = 64
 ROUNDS = 2
 DAYS_PER_YEAR = 365.0
 
@@ -65,39 +65,45 @@ def irr_inputs(events: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
     )
     tau = all_flows.select(*keys, years.alias("tau"), "amount")
     counts = tau.groupBy(*keys).agg(F.count(F.lit(1)).alias("flow_count"))
-    targets = bounds.select(*keys, "target").join(counts, list(keys), "left").select(
+    every = events.select(*keys).distinct()
+    targets = every.join(bounds.select(*keys, "target"), list(keys), "left").join(counts, list(keys), "left").select(
         *keys, "target", F.coalesce("flow_count", F.lit(0)).cast("bigint").alias("flow_count")
     )
     return tau, targets
 
 
-def _npv(flows: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Σ F e^(x τ) per (key, candidate index) for candidate rates given per key."""
+def _curve(flows: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Σ F e^(x τ) and its slope at every candidate x of a key's ``cell``."""
     joined = flows.join(candidates, list(keys))
-    pts = joined.select(*keys, "tau", "amount", F.posexplode("xs").alias("i", "x"))
-    return pts.groupBy(*keys, "i").agg(
-        F.first("x").alias("x"),
-        F.sum(F.col("amount") * F.exp(F.col("x") * F.col("tau"))).alias("pv"),
-    )
+    pts = joined.select(*keys, "cell", "tau", "amount", F.posexplode("xs").alias("i", "x"))
+    grown = F.col("amount") * F.exp(F.col("x") * F.col("tau"))
+    return pts.groupBy(*keys, "cell", "i").agg(F.first("x").alias("x"), F.sum(grown).alias("pv"), F.sum(grown * F.col("tau")).alias("slope"))
+
 
+def _cells(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Neighbouring candidates that may enclose a root.
 
-def _nearest_zero_bracket(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the adjacent candidate pair with a sign change closest to r = 0."""
+    Either the difference to the target changes its sign between them, or it
+    heads for zero at both ends, so that two roots may lie close together inside.
+    """
     f = values.join(targets.select(*keys, "target"), list(keys)).withColumn("f", F.col("pv") - F.col("target"))
-    w = Window.partitionBy(*keys).orderBy("i")
+    w = Window.partitionBy(*keys, "cell").orderBy("i")
     pairs = f.select(
-        *keys, F.col("x").alias("lo"), F.col("f").alias("f_lo"),
-        F.lead("x").over(w).alias("hi"), F.lead("f").over(w).alias("f_hi"),
+        *keys, "i", F.col("x").alias("lo"), F.col("f").alias("f_lo"), F.col("slope").alias("_s_lo"),
+        F.lead("x").over(w).alias("hi"), F.lead("f").over(w).alias("f_hi"), F.lead("slope").over(w).alias("_s_hi"),
     ).where(F.col("hi").isNotNull())
     crossing = (F.signum("f_lo") * F.signum("f_hi") < 0) | (F.col("f_lo") == 0)
-    # Distance of the bracket from r = 0, measured in the rate itself (x = ln(1 + r) is
-    # not symmetric about 0): zero when it contains r = 0.
+    dip = (F.signum("f_lo") * F.signum("_s_lo") < 0) & (F.signum("f_hi") * F.signum("_s_hi") > 0)
+    return pairs.where(crossing | dip).select(*keys, "lo", "hi", "f_lo", "f_hi", crossing.alias("crossing"))
+
+
+def _nearest_zero(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The enclosing pair of each key that lies nearest to the rate 0."""
+    # Measured in the rate itself (x = ln(1 + r) is not symmetric about 0): zero when the pair contains r = 0.
     dist = F.when((F.col("lo") <= 0) & (F.col("hi") >= 0), F.lit(0.0)).otherwise(
         F.least(F.abs(F.expm1("lo")), F.abs(F.expm1("hi")))
     )
-    best = pairs.where(crossing).groupBy(*keys).agg(
-        F.min(F.struct(dist.alias("d"), "lo", "hi", "f_lo", "f_hi")).alias("_b")
-    )
+    best = cells.where("crossing").groupBy(*keys).agg(F.min(F.struct(dist.alias("d"), "lo", "hi", "f_lo", "f_hi")).alias("_b"))
     return best.select(*keys, "_b.lo", "_b.hi", "_b.f_lo", "_b.f_hi")
 
 
@@ -106,20 +112,21 @@ def _split(lo: Column, hi: Column, parts: int) -> Column:
 
 
 def money_weighted_return(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Annualised money-weighted return per key with a final valuation."""
+    """Annualised money-weighted return per key; null without a valuation, flows or a root."""
     flows, targets = irr_inputs(events, keys)
     # Flows and targets feed every round; store them once.
     flows = materialize(flows, "irr-flows")
     targets = materialize(targets, "irr-targets")
     x_lo, x_hi = _x_bounds()
     grid = [x_lo + (x_hi - x_lo) * i / GRID_POINTS for i in range(GRID_POINTS + 1)]
-    start = targets.where(F.col("flow_count") > 0).select(*keys, F.array(*[F.lit(v) for v in grid]).alias("xs"))
-    bracket = materialize(_nearest_zero_bracket(_npv(flows, start, keys), targets, keys), "irr-bracket")
+    start = targets.where((F.col("flow_count") > 0) & F.col("target").isNotNull())
+    start = start.select(*keys, F.lit(0.0).alias("cell"), F.array(*[F.lit(v) for v in grid]).alias("xs"))
+    cells = materialize(_cells(_curve(flows, start, keys), targets, keys), "irr-cells")
     for _ in range(ROUNDS):
-        exact = bracket.where(F.col("f_lo") == 0).select(*keys, "lo", "hi", "f_lo", "f_hi")
-        open_ = bracket.where(F.col("f_lo") != 0).select(*keys, _split(F.col("lo"), F.col("hi"), SPLITS).alias("xs"))
-        refined = _nearest_zero_bracket(_npv(flows, open_, keys), targets, keys)
-        bracket = materialize(exact.unionByName(refined), "irr-bracket")
+        exact = cells.where("f_lo = 0")
+        finer = cells.where("f_lo <> 0").select(*keys, F.col("lo").alias("cell"), _split(F.col("lo"), F.col("hi"), SPLITS).alias("xs"))
+        cells = materialize(exact.unionByName(_cells(_curve(flows, finer, keys), targets, keys)), "irr-cells")
+    bracket = _nearest_zero(cells, keys)
     mid = bracket.select(
         *keys, F.when(F.col("f_lo") == 0, F.col("lo")).otherwise((F.col("lo") + F.col("hi")) / 2).alias("x0"), "lo", "hi",
     )

@@ -242,6 +242,12 @@ SELECT account_id, currency, -max(abs(net_change)) + 0.0 AS low, max(abs(net_cha
 FROM daily GROUP BY account_id, currency"""
 
 
+EXPORT_SCHEMA = (
+    "account_id bigint, currency string, position bigint, datetime timestamp_ntz, amount decimal(18,4), running_balance decimal(18,4), "
+    "transaction_type string, description string, landed_at timestamp_ntz, file_name string, line_no bigint"
+)
+
+
 def chronological_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed transactions with an explicit position in time order per key."""
     numbered = ledger.chronological_positions(cleansed_transactions(spark, data_dir))

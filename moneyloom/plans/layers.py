@@ -13,6 +13,7 @@ extra pass over the data.
 from __future__ import annotations
 
 import hashlib
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from moneyloom.functions.categories import TRANSACTION_TYPES
 from moneyloom.operators import ledger
 from moneyloom.operators import pensions as P
+from moneyloom.plans.bank import EXPORT_SCHEMA, write_chronological_export
 from moneyloom.sources import csv as csv_io
 from moneyloom.sources import layers as L
 from moneyloom.sources.tables import (
     BALANCE_SHEET_ROWS, CASHFLOW_ROWS, LAYER_OBJECTS, STATEMENT_LINES, TRACKED_PLATFORMS, read_table,
 )
 
+LOG = logging.getLogger(__name__)
+
 BANK_DOMAIN = "bank-statements"
 PENSION_OUTPUT_SCHEMA = (
     "holder_id bigint, platform string, timestamp timestamp_ntz, cash_invested double, pension_value double, "
@@ -199,52 +203,117 @@ def run_bank_job(spark: SparkSession, lines: DataFrame, layer_root: str, stamp:
     return L.read_latest(spark, staging_dir), [cleanse_report, daily_report]
 
 
-def run_pension_job(spark: SparkSession, snapshots: DataFrame, cashflows: DataFrame, tracked: tuple[str, ...],
-                    layer_root: str, stamp: str | None = None,
-                    environment: str = DEFAULT_ENVIRONMENT) -> tuple[DataFrame | None, list[StageReport]]:
-    """Newest landings to raw and cleansed versions, then one staging output per platform slug.
+def _pension_dir(layer_root: str, environment: str, layer: str, dataset: str) -> str:
+    return L.dataset_path(layer_root, environment, PENSION_DOMAIN, layer, dataset)
 
-    Nothing is written to staging when no key qualifies; the previous staging
-    version then stays the newest.
-    """
+
+def _per_sheet() -> list:
+    return [F.count_if(F.col("sheet") == s).alias(f"rows_{s}") for s in ("snapshots", "cashflows")]
+
+
+def land_worksheets(spark: SparkSession, snapshots: DataFrame, cashflows: DataFrame, layer_root: str, stamp: str,
+                    environment: str = DEFAULT_ENVIRONMENT) -> tuple[str, dict]:
+    """Newest landing of both worksheets to one raw version; returns its dataset folder and row counts."""
     for name, df in ((BALANCE_SHEET_ROWS, snapshots), (CASHFLOW_ROWS, cashflows)):
         ledger.require_all_columns(df, P.REQUIRED_WORKSHEET_COLUMNS, f"raw worksheet {name}")
         if df.isEmpty():
             raise ValueError(f"worksheet {name} has no landing")
-    stamp = stamp or L.new_stamp()
-    raw_dir = L.dataset_path(layer_root, environment, PENSION_DOMAIN, "raw", "worksheets")
-    cleansed_dir = L.dataset_path(layer_root, environment, PENSION_DOMAIN, "cleansed", "worksheets")
-    staging_dir = L.dataset_path(layer_root, environment, PENSION_DOMAIN, "staging", "performance")
+    raw_dir = _pension_dir(layer_root, environment, "raw", "worksheets")
+    return raw_dir, _observed_write(P.current_landings(snapshots, cashflows), "raw", raw_dir, stamp, _per_sheet())
 
-    landed = P.current_landings(snapshots, cashflows)
 
-    def per_sheet(label: str) -> list:
-        return [F.count_if(F.col("sheet") == s).alias(f"{label}_{s}") for s in ("snapshots", "cashflows")]
+def worksheets_to_layer(spark: SparkSession, tracked: tuple[str, ...], layer_root: str, stamp: str,
+                        environment: str = DEFAULT_ENVIRONMENT) -> tuple[str, dict]:
+    """Newest raw version of the worksheets to a cleansed version; returns its dataset folder and row counts."""
+    landed = L.read_latest(spark, _pension_dir(layer_root, environment, "raw", "worksheets"))
+    cleansed_dir = _pension_dir(layer_root, environment, "cleansed", "worksheets")
+    return cleansed_dir, _observed_write(P.cleanse_worksheets(landed, tracked), "cleansed", cleansed_dir, stamp, _per_sheet())
 
-    raw_metrics = _observed_write(landed, "raw", raw_dir, stamp, per_sheet("rows"))
-    landed_back = L.read_latest(spark, raw_dir)
-    cleansed = P.cleanse_worksheets(landed_back, tracked)
-    cleansed_metrics = _observed_write(cleansed, "cleansed", cleansed_dir, stamp, per_sheet("rows"))
 
-    cleansed_back = L.read_latest(spark, cleansed_dir)
-    perf = P.performance_series(cleansed_back)
+def performance_to_layer(spark: SparkSession, layer_root: str, stamp: str,
+                         environment: str = DEFAULT_ENVIRONMENT) -> tuple[str, int]:
+    """Newest cleansed worksheets to one staging output per platform slug; returns its folder and the new rows.
+
+    Nothing is written when no key qualifies; the previous version then stays
+    the newest.  Keys that no longer qualify keep their last written series.
+    """
+    staging_dir = _pension_dir(layer_root, environment, "staging", "performance")
+    cleansed = L.read_latest(spark, _pension_dir(layer_root, environment, "cleansed", "worksheets"))
+    perf = L.materialize(P.performance_series(cleansed), "performance")
+    rows = perf.count()
+    if rows:
+        out = perf
+        if L.committed_versions(spark, staging_dir):
+            previous = L.read_latest(spark, staging_dir).drop("platform_slug")
+            older = previous.join(perf.select(*P.PENSION_KEYS).distinct(), list(P.PENSION_KEYS), "left_anti")
+            out = perf.unionByName(older.select(*perf.columns))
+        L.write_by_platform_slug(out, staging_dir, stamp)
+    return staging_dir, rows
+
+
+def run_pension_job(spark: SparkSession, snapshots: DataFrame, cashflows: DataFrame, tracked: tuple[str, ...],
+                    layer_root: str, stamp: str | None = None,
+                    environment: str = DEFAULT_ENVIRONMENT) -> tuple[DataFrame | None, list[StageReport]]:
+    """Newest landings to raw and cleansed versions, then one staging output per platform slug."""
+    stamp = stamp or L.new_stamp()
+    _, raw = land_worksheets(spark, snapshots, cashflows, layer_root, stamp, environment)
+    _, cleansed = worksheets_to_layer(spark, tracked, layer_root, stamp, environment)
+    staging_dir, rows = performance_to_layer(spark, layer_root, stamp, environment)
     reports = [
-        StageReport("pension_cleanse_snapshots", raw_metrics["rows_snapshots"], cleansed_metrics["rows_snapshots"]),
-        StageReport("pension_cleanse_cashflows", raw_metrics["rows_cashflows"], cleansed_metrics["rows_cashflows"]),
+        StageReport("pension_cleanse_snapshots", raw["rows_snapshots"], cleansed["rows_snapshots"]),
+        StageReport("pension_cleanse_cashflows", raw["rows_cashflows"], cleansed["rows_cashflows"]),
+        StageReport("pension_performance", cleansed["rows_out"], rows),
     ]
-    if perf.isEmpty():
-        reports.append(StageReport("pension_performance", cleansed_metrics["rows_out"], 0))
-        return None, reports
-    obs = Observation("performance")
-    observed = perf.observe(obs, F.count(F.lit(1)).alias("rows_out"))
-    if L.committed_versions(spark, staging_dir):
-        # Keys that no longer qualify keep showing their last written series.
-        previous = L.read_latest(spark, staging_dir).drop("platform_slug")
-        older = previous.join(perf.select(*P.PENSION_KEYS).distinct(), list(P.PENSION_KEYS), "left_anti")
-        observed = observed.unionByName(older.select(*perf.columns))
-    L.write_by_platform_slug(observed, staging_dir, stamp)
-    reports.append(StageReport("pension_performance", cleansed_metrics["rows_out"], obs.get["rows_out"]))
-    return L.read_latest(spark, staging_dir), reports
+    return (L.read_latest(spark, staging_dir) if rows else None), reports
+
+
+# --------------------------------------------------------------------------
+# Single stages as jobs: each writes its layer, logs its report and returns what readers now see
+
+
+def statement_cleanse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw statement lines to a new cleansed version, with its quality counts in the log."""
+    cleansed_dir, report = cleanse_to_layer(spark, read_table(spark, data_dir, STATEMENT_LINES), L.fresh_run_dir(spark, "bank-job"))
+    LOG.info("%s", report)
+    return L.read_latest(spark, cleansed_dir).select(*ledger.CLEANSED_COLUMNS)
+
+
+def daily_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest cleansed version to a new staging version of daily balances, with day counts in the log."""
+    daily, reports = run_bank_job(spark, read_table(spark, data_dir, STATEMENT_LINES), L.fresh_run_dir(spark, "bank-job"))
+    LOG.info("%s", reports)
+    return daily
+
+
+def chronological_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-ordered ledger as CSV in a folder of this run, read back."""
+    path = write_chronological_export(spark, data_dir, L.fresh_run_dir(spark, "chronological-export"))
+    return csv_io.read_csv(spark, path, EXPORT_SCHEMA)
+
+
+def _landed(spark: SparkSession, data_dir: str, root: str, stamp: str) -> tuple[str, dict]:
+    return land_worksheets(spark, read_table(spark, data_dir, BALANCE_SHEET_ROWS), read_table(spark, data_dir, CASHFLOW_ROWS), root, stamp)
+
+
+def latest_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest landing of both worksheets as one raw version."""
+    raw_dir, counts = _landed(spark, data_dir, L.fresh_run_dir(spark, "pension-job"), L.new_stamp())
+    LOG.info("worksheet rows landed: %s", counts)
+    return L.read_latest(spark, raw_dir).select(*P.LANDING_COLUMNS)
+
+
+def worksheet_cleanse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest landings to a raw and a cleansed version under one stamp, with rows in and out in the log."""
+    root, stamp = L.fresh_run_dir(spark, "pension-job"), L.new_stamp()
+    _, before = _landed(spark, data_dir, root, stamp)
+    cleansed_dir, after = worksheets_to_layer(spark, P.tracked_list(read_table(spark, data_dir, TRACKED_PLATFORMS)), root, stamp)
+    LOG.info("worksheet rows in %s, out %s", before, after)
+    return L.read_latest(spark, cleansed_dir)
+
+
+def performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Performance series from the newest cleansed version, written to staging by platform."""
+    return pension_end_to_end(spark, data_dir).drop("platform_slug")
 
 
 def bank_statement_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

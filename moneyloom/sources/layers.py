@@ -29,8 +29,8 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S_%f"
 
 
 def new_stamp(now: _dt.datetime | None = None) -> str:
-    """A run stamp ``%Y%m%d_%H%M%S_%f``; stamps sort as text in time order."""
-    return (now or _dt.datetime.now()).strftime(STAMP_FORMAT)
+    """A run stamp ``%Y%m%d_%H%M%S_%f`` in UTC; stamps sort as text in time order."""
+    return (now or _dt.datetime.now(_dt.timezone.utc)).strftime(STAMP_FORMAT)
 
 
 def dataset_path(root: str, environment: str, domain: str, layer: str, dataset: str) -> str:
@@ -123,8 +123,8 @@ def read_latest(
 def write_by_platform_slug(df: DataFrame, dataset_dir: str, stamp: str | None = None) -> str:
     """Write one output folder per platform slug under a new version."""
     with_slug = df.withColumn("platform_slug", platform_slug("platform"))
-    # Cluster by slug so each slug folder gets few files.
-    return write_version(with_slug.repartition("platform_slug"), dataset_dir, stamp, partition_by=("platform_slug",))
+    # Brings each slug's rows together in few files, but splits a slug that is large for one task.
+    return write_version(with_slug.hint("rebalance", "platform_slug"), dataset_dir, stamp, partition_by=("platform_slug",))
 
 
 def read_platform_slug(spark: SparkSession, dataset_dir: str, slug: str) -> DataFrame:
