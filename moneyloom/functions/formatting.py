@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Currency signs used in display labels.
@@ -63,3 +63,14 @@ def platform_slug(c: Column | str) -> Column:
 def normalized_name(name: str) -> str:
     """Column-name normalisation: lower case, every space replaced by '_'."""
     return name.lower().replace(" ", "_")
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column by :func:`normalized_name`; two columns that would share a name are an error."""
+    by_name: dict[str, list[str]] = {}
+    for column in df.columns:
+        by_name.setdefault(normalized_name(column), []).append(column)
+    clashes = [f"{' and '.join(map(repr, columns))} become {name!r}" for name, columns in by_name.items() if len(columns) > 1]
+    if clashes:
+        raise ValueError("column names clash: " + "; ".join(clashes))
+    return df.toDF(*by_name)

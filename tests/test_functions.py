@@ -103,3 +103,10 @@ def test_labels_and_classes(spark):
     assert one(spark, sign_class, 0.0, "double") == "non_positive"
     assert one(spark, sign_class, None, "double") == "non_positive"
     assert one(spark, platform_slug, "Standard Life ") == "standard_life_"
+
+
+def test_a_trailing_line_break_is_not_part_of_a_value(spark):
+    rows = [("12.5\n", "£1\r\n", "1/2/2024\n"), ("12.5", "£1", "1/2/2024")]
+    got = spark.createDataFrame(rows, "a string, b string, c string").select(
+        plain_decimal("a"), pound_amount("b"), try_day_first("c")).collect()
+    assert list(got[0]) == [None] * 3 and None not in list(got[1])

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from moneyloom.operators import ledger
 from moneyloom.plans import incremental as I
+from moneyloom.sources.commits import CommitLog
+from moneyloom.streaming import ledger as S
 
 
 def _rows(df):
@@ -31,3 +34,62 @@ def test_restart_and_replay_match_full_recompute(spark, odd_dir, scratch_dir):
     assert _rows(I.read_daily(spark, store)) == _rows(ledger.daily_balances(want_cleansed))
     negative = ledger.daily_totals(want_cleansed).where(F.col("closing") < 0).count()
     assert I.read_negative_days(spark, store).count() == negative
+
+
+def test_a_merge_stopped_before_it_is_published_loses_nothing(spark, sf0001, scratch_dir, monkeypatch):
+    lines = spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet"))
+    store = I.LedgerStore(os.path.join(scratch_dir, "store"))
+    publish, calls = CommitLog.commit, []
+
+    def stopping(self, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped for the test")
+        return publish(self, *args, **kwargs)
+
+    monkeypatch.setattr(CommitLog, "commit", stopping)
+    with pytest.raises(RuntimeError):
+        I.run_incremental(spark, lines, store, unit="quarter")
+    merged = I.read_cleansed(spark, store)
+    assert merged.count() > 0 and len(store.log.entries(spark)) == 2
+    assert I.run_incremental(spark, lines, store, unit="quarter") > 0
+    want = ledger.cleanse_statement(lines)
+    assert _rows(I.read_cleansed(spark, store)) == _rows(want.select(*ledger.CLEANSED_COLUMNS))
+    assert _rows(I.read_daily(spark, store)) == _rows(ledger.daily_balances(want))
+    I.compact(spark, store)
+    assert I.run_incremental(spark, lines, store) == 0
+    assert _rows(I.read_cleansed(spark, store)) == _rows(want.select(*ledger.CLEANSED_COLUMNS))
+    assert _rows(I.read_daily(spark, store)) == _rows(ledger.daily_balances(want))
+
+
+def _landing(version: str, *values: tuple) -> list[tuple]:
+    rows = [("snapshots", 1, version, k, day, "Wahed", value, None, None) for k, (day, value) in enumerate(values, start=2)]
+    return [*rows, ("cashflows", 1, version, 2, "01/01/2024", "Wahed", "£50.00", None, None)]
+
+
+def test_a_landing_split_over_batches_and_replayed_counts_once(spark, scratch_dir, monkeypatch):
+    schema = "sheet string, holder_id bigint, sheet_version string, row_no bigint, entry_time string, platform string, entry_value string, token_amount string, notes string"
+    
+    def frame(rows):
+        return spark.createDataFrame(rows, schema)
+
+    old, new = _landing("20240101_000000", ("02/01/2024", "£60.00")), _landing("20240201_000000", ("02/01/2024", "£100.00"), ("03/01/2024", "£150.00"))
+
+    def value():
+        return [r.pension_value for r in S.read_pension_figures(spark, scratch_dir).collect()]
+
+    S.merge_landings(spark, scratch_dir, frame(new[:1] + new[2:]), ("Wahed",), 0)
+    assert value() == [100.0]
+    publish = CommitLog.commit
+    monkeypatch.setattr(CommitLog, "commit", lambda *a, **k: 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # stopped after the data was written
+        S.merge_landings(spark, scratch_dir, frame(new[1:2]), ("Wahed",), 1)
+    assert value() == [100.0]
+    monkeypatch.setattr(CommitLog, "commit", publish)
+    for _ in range(2):  # the restart merges the batch again, and once more
+        S.merge_landings(spark, scratch_dir, frame(new[1:2]), ("Wahed",), 1)
+        assert value() == [150.0]
+    S.merge_landings(spark, scratch_dir, frame(old), ("Wahed",), 2)
+    assert value() == [150.0]
+    S.merge_landings(spark, scratch_dir, frame([("snapshots", 1, "20240301_000000", 2, "02/01/2024", "Other", "£1", None, None)]), ("Wahed",), 3)
+    assert value() == []

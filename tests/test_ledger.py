@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moneyloom.operators import ledger, reports
@@ -142,3 +144,26 @@ def test_missing_raw_columns_are_all_named(spark):
     lines = statement(spark).drop("amount", "currency")
     with pytest.raises(ValueError, match="amount, currency"):
         ledger.type_statement_lines(lines)
+
+
+@pytest.mark.parametrize("partitions", [8, 40])
+def test_positions_of_many_rows_are_complete(spark, partitions):
+    """One key holds half of 240,000 rows; every row keeps its place, however many ranges there are."""
+    n = 240_000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 97 + 2).cast("bigint").alias("account_id"), F.lit("GBP").alias("currency"),
+        F.timestamp_seconds(F.xxhash64("id") % 1_000_000).cast("timestamp_ntz").alias("datetime"), F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+        F.lit("f").alias("file_name"), F.col("id").alias("line_no"), F.lit(1).cast("decimal(18,4)").alias("amount"),
+        F.col("id").cast("decimal(18,4)").alias("running_balance"), F.repeat(F.lit("x"), 20).alias("description"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = ledger.chronological_positions(rows)
+        single = Window.partitionBy("account_id", "currency").orderBy("datetime", "line_no")
+        want = rows.withColumn("position", F.row_number().over(single).cast("bigint"))
+        assert found.count() == n and found.select(*want.columns).exceptAll(want).isEmpty()
+        previous = F.lag("running_balance").over(single)
+        breaks = rows.withColumn("p", previous).where(F.col("p").isNotNull() & (F.col("p") + 1 != F.col("running_balance"))).count()
+        assert ledger.balance_continuity_breaks(rows).count() == breaks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

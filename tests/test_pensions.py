@@ -163,7 +163,7 @@ def test_money_weighted_return_known_rates(spark):
     assert got[1][0] == 1 and abs(got[1][1] - 0.10) < 1e-9
     r2 = got[2][1]
     assert got[2][0] == 2 and abs(200 * (1 + r2) + 100 * (1 + r2) ** 0.5 - 330.75) < 1e-6
-    assert 3 not in got
+    assert got[3] == (0, None)
     assert got[4][0] == 1 and abs(got[4][1] - 0.10) < 1e-9
 
 
@@ -181,3 +181,13 @@ def test_money_weighted_return_takes_the_root_nearest_zero(spark):
     ev = spark.createDataFrame(rows, "holder_id bigint, platform string, timestamp timestamp_ntz, snapshot_value double, flow_total double")
     got = money_weighted_return(ev, ["holder_id", "platform"]).first()
     assert abs(got.irr - 0.1) < 1e-7
+
+
+def test_money_weighted_return_tells_close_roots_apart(spark):
+    from moneyloom.operators.returns import money_weighted_return
+
+    t0 = dt.datetime(2023, 1, 1)
+    # 100(1+r)^2 - 221(1+r) = -122.1 has roots r = 0.10 and r = 0.11.
+    rows = [(1, "a", t0, None, 100.0), (1, "a", t0 + dt.timedelta(days=365), None, -221.0), (1, "a", t0 + dt.timedelta(days=730), -122.1, None)]
+    ev = spark.createDataFrame(rows, "holder_id bigint, platform string, timestamp timestamp_ntz, snapshot_value double, flow_total double")
+    assert abs(money_weighted_return(ev, ["holder_id", "platform"]).first().irr - 0.1) < 1e-6

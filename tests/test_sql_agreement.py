@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_matches_sql
 from conftest import data_root
-from moneyloom.plans import bank, layers, pensions
+from moneyloom.plans import accounts, bank, layers, pensions
 
 CASES = [
     (bank.bank_statement_cleanse, bank.STATEMENT_CLEANSE_SQL),
@@ -63,6 +63,15 @@ CASES = [
     (layers.bank_statement_end_to_end, bank.DAILY_BALANCES_SQL),
     (layers.pension_end_to_end, pensions.PENSION_END_TO_END_SQL),
     (layers.platform_partitioned_write, pensions.PARTITIONED_WRITE_SQL),
+    (layers.statement_cleanse_job, bank.STATEMENT_CLEANSE_SQL),
+    (layers.daily_balances_job, bank.DAILY_BALANCES_SQL),
+    (layers.chronological_export_job, bank.CHRONOLOGICAL_EXPORT_SQL),
+    (layers.latest_landing_job, pensions.LATEST_LANDING_SQL),
+    (layers.worksheet_cleanse_job, pensions.PENSION_CLEANSE_SQL),
+    (layers.performance_job, pensions.PERFORMANCE_SQL),
+    (accounts.recurring_payments, accounts.RECURRING_PAYMENTS_SQL),
+    (accounts.account_value_in_pounds, accounts.VALUE_IN_POUNDS_SQL),
+    (accounts.layer_freshness, accounts.LAYER_FRESHNESS_SQL),
 ]
 
 
