@@ -134,7 +134,7 @@ def test_likelihood_beats_single_words_and_counts_exactly(spark):
     draw = random.Random(6)
     follow = {w: draw.sample(range(50), 3) for w in range(50)}  # a made-up language: each word allows three next ones
     docs = []
-    for k in range(900):
+    for k in range(4_900):
         word, words = draw.randrange(50), []
         for _ in range(draw.randint(0, 60)):
             word = draw.choice(follow[word])
