@@ -32,7 +32,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        r = round(v, 6)
+        # Six decimals, or 13 digits where a number has more: sums of doubles depend on their order in the last ones.
+        r = round(v, 6) if abs(v) < 1e7 else float(f"{v:.13g}")
         return 0.0 if r == 0 else r
     if isinstance(v, Decimal):
         r = round(float(v), 6)
