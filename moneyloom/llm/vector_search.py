@@ -82,26 +82,33 @@ def build_index(vectors: DataFrame, width: int) -> DataFrame:
 def search_part(queries: np.ndarray, x: np.ndarray, places: np.ndarray, segments: np.ndarray, step: int, best: int) -> list[np.ndarray]:
     """For each query the places of all vectors that can be among the ``best`` of this part."""
     n = len(x)
+    if n <= best:
+        return [np.arange(n)] * len(queries)
     weight = np.vstack([np.maximum(queries, 0).T, np.maximum(-queries, 0).T]).astype(np.float64)
     total = weight.sum(axis=0)
     found, met = np.zeros((n, len(queries))), np.zeros((n, len(queries)))
-    start, levels = 0, segments[:, 0]
-    for k, (level, component, end) in enumerate(segments.tolist()):
+
+    def possible(some: slice, below: int) -> np.ndarray:
+        """Vectors whose upper bound reaches the lower bound of the last of the best; what they have not met is at most ``below``."""
+        sums, weights = found[:, some], met[:, some]
+        sure = np.partition(sums, n - best, axis=0)[n - best]
+        return sums + (step - 1) * weights + below * (total[some] - weights) >= sure
+
+    start = 0
+    for k, (level, component, end) in enumerate(segments.tolist(), start=1):
         here, start = places[start:end], end
         row = weight[component]
         found[here] += level * step * row
         met[here] += row
-        # All segments of a level are in: what a vector has not met lies below this level.
-        if k + 1 == len(segments) or levels[k + 1] != level:
-            if n <= best:
+        if k < len(segments) and segments[k, 0] == level:
+            continue
+        # All segments of this level are in.  The proof must hold for every query, so one that fails it saves the others.
+        below = max(0, level * step - 1)
+        if k == len(segments) or possible(slice(0, 1), below).sum() <= POSSIBLE * best:
+            left = possible(slice(None), below)
+            if k == len(segments) or left.sum(axis=0).max() <= POSSIBLE * best:
                 break
-            sure = np.partition(found, n - best, axis=0)[n - best]
-            possible = found + (step - 1) * met + (level * step - 1 if level else 0) * (total - met) >= sure
-            if possible.sum(axis=0).max() <= POSSIBLE * best:
-                return [np.flatnonzero(p) for p in possible.T]
-    if n <= best:
-        return [np.arange(n)] * len(queries)
-    return [np.flatnonzero(p) for p in possible.T]
+    return [np.flatnonzero(p) for p in left.T]
 
 
 def top_products(index: DataFrame, queries: DataFrame, width: int, best: int = BEST) -> DataFrame:
@@ -140,7 +147,8 @@ def top_products(index: DataFrame, queries: DataFrame, width: int, best: int = B
                             out.append((np.full(len(top), name), ids[near][top], scores[top]))
                         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names=["query_id", "vec_id", "score"])
 
-        part = index.repartition(parts).mapInArrow(search, "query_id long, vec_id long, score long")
+        # By range, as parts dealt out at random would share tasks.
+        part = index.repartitionByRange(parts, "ids").mapInArrow(search, "query_id long, vec_id long, score long")
         found = part if found is None else found.union(part)
     if found is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
