@@ -1,4 +1,4 @@
-"""Reports across days and files of an account: regular payments, value in pounds, missing statements, layer freshness."""
+"""Reports across days and files of an account: regular payments, value in pounds, layer freshness."""
 
 from __future__ import annotations
 

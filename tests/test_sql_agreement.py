@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_matches_sql
 from conftest import data_root
-from moneyloom.plans import accounts, bank, layers, pensions
+from moneyloom.plans import accounts, bank, history, layers, pensions
 
 CASES = [
     (bank.bank_statement_cleanse, bank.STATEMENT_CLEANSE_SQL),
@@ -72,6 +72,9 @@ CASES = [
     (accounts.recurring_payments, accounts.RECURRING_PAYMENTS_SQL),
     (accounts.account_value_in_pounds, accounts.VALUE_IN_POUNDS_SQL),
     (accounts.layer_freshness, accounts.LAYER_FRESHNESS_SQL),
+    (history.statement_coverage_gaps, history.COVERAGE_GAPS_SQL),
+    (history.pension_tax_year_summary, history.TAX_YEAR_SQL),
+    (history.pension_figures_by_landing, history.FIGURES_BY_LANDING_SQL),
 ]
 
 
