@@ -3,7 +3,9 @@
 A spaced seed is a fixed mask over neighbouring words: words under a 1 are
 hashed, words under a 0 are ignored, so a changed word under a 0 leaves the hash
 as it is.  Windows of documents and benchmark items that share a hash point to
-an alignment of the two texts, which is then compared word by word.
+an alignment of the two texts, which is then compared word by word.  Equal words
+count only within one stretch, so that words which two long texts share here and
+there by chance do not add up.
 """
 
 from __future__ import annotations
@@ -19,9 +21,11 @@ from moneyloom.sources.tables import read_table
 SEEDS = ("11011011", "1110010111")
 #: Benchmark windows that are broadcast at once (about 32 bytes each); a larger benchmark is searched in several blocks.
 BROADCAST_WINDOWS = 400_000
-#: A passage counts as leaked when an alignment agrees in this many words, or in this share of a shorter item.
+#: A passage counts as leaked when a stretch of an alignment agrees in this many words, or in this share of a shorter item.
 LEAKED_WORDS = 13
 LEAKED_SHARE = 0.8
+#: A stretch reaches on to another equal word if fewer changed words than this lie between.
+EQUAL_WEIGHT = 4
 
 _WORDS = r"[\p{L}\p{N}]+"
 
@@ -45,13 +49,28 @@ def _seeded(rows: DataFrame, key: str) -> DataFrame:
     return reduce(DataFrame.union, seeded)
 
 
+def _equal_in_stretch(words: Column, wanted: Column, first: Column) -> Column:
+    """Equal words in the best stretch of the alignment that puts the start of ``wanted`` at place ``first`` of ``words``."""
+    start = F.struct(*[F.lit(0).alias(name) for name in ("score", "same", "best", "found")])
+
+    def step(state: Column, k: Column) -> Column:
+        equal = F.coalesce(F.get(words, first + k) == F.get(wanted, k), F.lit(False))
+        score = F.greatest(F.lit(0), state["score"] + F.when(equal, EQUAL_WEIGHT).otherwise(-1))
+        same = F.when(score == 0, 0).otherwise(state["same"] + equal.cast("int"))
+        better = score > state["best"]
+        return F.struct(
+            score.alias("score"), same.alias("same"), F.greatest(score, state["best"]).alias("best"), F.when(better, same).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(wanted) - 1), start, step, lambda state: state["found"])
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leaked passages: one row for each document and benchmark item that overlap.
 
     Columns: ``doc_id``, ``item_id``, ``matched_words``, ``item_words`` and
     ``first_word``, the place in the document where the item would begin (below
-    0 if its start is missing).  Of several alignments the one with most equal
-    words is given, the earliest among equals.  Null and empty texts overlap
+    0 if its start is missing).  Of several alignments the one whose best
+    stretch has most equal words is given, the earliest among equals.  Null and empty texts overlap
     with nothing, nor do items shorter than the shortest seed, which ordinary
     phrases would match.  Repeated rows give one row.
     """
@@ -67,8 +86,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = T.stored(reduce(DataFrame.union, hits).distinct(), "benchmark-hits")
 
     aligned = rows.join(hits, "_doc").join(items.select("item_id", "_item", F.col("_words").alias("_wanted")), "_item")
-    same = F.filter(F.sequence(F.lit(0), F.size("_wanted") - 1), lambda k: F.get("_words", F.col("first_word") + k) == F.get("_wanted", k))
-    aligned = aligned.select("doc_id", "item_id", F.size("_wanted").alias("item_words"), F.size(same).alias("_same"), "first_word")
+    same = _equal_in_stretch(F.col("_words"), F.col("_wanted"), F.col("first_word"))
+    aligned = aligned.select("doc_id", "item_id", F.size("_wanted").alias("item_words"), same.alias("_same"), "first_word")
     best = aligned.groupBy("doc_id", "item_id", "item_words").agg(F.max(F.struct("_same", (-F.col("first_word")).alias("_back"))).alias("_best"))
     found = best.select("doc_id", "item_id", F.col("_best._same").alias("matched_words"), "item_words", (-F.col("_best._back")).alias("first_word"))
     return found.where(F.col("matched_words") >= F.least(F.lit(LEAKED_WORDS), F.ceil(F.col("item_words") * LEAKED_SHARE)))

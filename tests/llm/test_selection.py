@@ -154,6 +154,16 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 7, 8]
 
 
+def test_long_texts_with_few_words_in_common_places_are_clean(spark):
+    draw = random.Random(12)
+    words = _text(draw, 40).split()
+    item, doc, phrase = (" ".join(draw.choices(words, k=n)) for n in (2_000, 3_000, 9))
+    frames = spark.createDataFrame([(1, f"{phrase} {doc}"), (2, f"{doc} {' '.join(item.split()[700:720])}")], "doc_id long, text string"), \
+        spark.createDataFrame([(1, f"{phrase} {item}")], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(*frames).collect()
+    assert [r.doc_id for r in found] == [2] and 20 <= found[0].matched_words < 25
+
+
 def test_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 50)
     draw = random.Random(9)
