@@ -23,12 +23,13 @@ from moneyloom.sources.tables import read_table
 SCALE = 1024
 BEST = 10
 EVERY = 100
-#: Impact levels of a component, vectors in a part of the index, and queries that are broadcast or compared at once.
-LEVELS = 16
+#: Impact levels of a component, and the rounds in which a search takes them; it looks for a proof after each round.
+LEVELS, ROUNDS = 256, 8
+#: Vectors in a part of the index, and queries that are broadcast or compared at once.
 PART = 8_192
-BROADCAST_QUERIES, TOGETHER = 8_192, 128
+BROADCAST_QUERIES, TOGETHER = 8_192, 256
 #: The search may stop once this many times the wanted number of vectors are still possible.
-POSSIBLE = 8
+POSSIBLE = 40
 
 
 def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -94,19 +95,25 @@ def search_part(queries: np.ndarray, x: np.ndarray, places: np.ndarray, segments
         sure = np.partition(sums, n - best, axis=0)[n - best]
         return sums + (step - 1) * weights + below * (total[some] - weights) >= sure
 
-    start = 0
-    for k, (level, component, end) in enumerate(segments.tolist(), start=1):
-        here, start = places[start:end], end
-        row = weight[component]
-        found[here] += level * step * row
-        met[here] += row
-        if k < len(segments) and segments[k, 0] == level:
-            continue
-        # All segments of this level are in.  The proof must hold for every query, so one that fails it saves the others.
-        below = max(0, level * step - 1)
-        if k == len(segments) or possible(slice(0, 1), below).sum() <= POSSIBLE * best:
+    levels, components, ends = segments.T
+    sizes = np.diff(ends, prepend=0)
+    lowest = levels[0] * np.arange(ROUNDS - 1, -1, -1) // ROUNDS
+    first = 0
+    for last in np.unique(np.searchsorted(-levels, -lowest, side="right")).tolist():
+        # The postings of these segments as a matrix, so that one product adds them up for all queries.
+        here = slice(first, last)
+        cells = places[ends[first] - sizes[first] : ends[last - 1]], np.repeat(components[here], sizes[here])
+        postings = np.zeros((n, len(weight)))
+        postings[cells] = 1
+        met += postings @ weight
+        postings[cells] = np.repeat(levels[here] * step, sizes[here])
+        found += postings @ weight
+        first, done = last, last == len(levels)
+        # The proof must hold for every query, so one that fails it saves the others.
+        below = max(0, int(levels[last - 1]) * step - 1)
+        if done or possible(slice(0, 1), below).sum() <= POSSIBLE * best:
             left = possible(slice(None), below)
-            if k == len(segments) or left.sum(axis=0).max() <= POSSIBLE * best:
+            if done or left.sum(axis=0).max() <= POSSIBLE * best:
                 break
     return [np.flatnonzero(p) for p in left.T]
 
@@ -159,5 +166,5 @@ def top_products(index: DataFrame, queries: DataFrame, width: int, best: int = B
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth one."""
     vectors = whole_vectors(read_table(spark, data_dir, "embeddings"))
-    width = vectors.agg(F.max(F.size("whole"))).first()[0] or 0
+    width = vectors.agg(F.max(F.size("whole"))).first()[0] or 1
     return top_products(build_index(vectors, width), vectors.where(F.col("vec_id") % EVERY == 0), width)

@@ -191,6 +191,13 @@ def test_vector_search_equals_brute_force(spark, monkeypatch, rows):
     assert sorted(map(tuple, found.collect())) == _brute_search(data, 10)
 
 
+def test_vectors_without_components_score_nothing(spark, scratch_dir):
+    path = f"{scratch_dir}/embeddings.parquet"
+    spark.createDataFrame([(k, []) for k in range(30)], "vec_id long, embedding array<float>").write.parquet(path)
+    found = vector_search.nearest_vectors(spark, scratch_dir).collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in sorted(found)] == [(0, k, k, 0) for k in range(1, 11)]
+
+
 def test_empty_tables(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
