@@ -35,7 +35,7 @@ MAGIC = b"TOKPACK1"
 BLOCK = 1 << 16
 FOOTER = struct.Struct("<8s5q")
 RECORD = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("n", "<i8")])
-#: Words whose ids a worker remembers; the memory is emptied when full.
+#: Words whose ids a worker remembers. When half of them are new, those that were not met meanwhile are forgotten.
 REMEMBERED = 1_000_000
 #: Bytes of text encoded together.
 BATCH = 1 << 20
@@ -83,18 +83,23 @@ class Encoder:
         for token, k in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self._ends[k] = token.endswith("</w>")
         self._known: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of new words.
+        """Remember the ids of these words.
 
         Words of letters only are encoded in one go, as each ends with one
         word-end id; punctuation after them has ids of its own.
         """
-        known = self._known
-        if len(known) + len(words) > REMEMBERED:
-            known.clear()
+        new = words.difference(self._known)
+        if len(self._known) + len(new) > REMEMBERED // 2:
+            self._earlier, self._known, new = self._known, {}, words
+        known, earlier = self._known, self._earlier
         stems = {}
-        for word in words:
+        for word in new:
+            if word in earlier:
+                known[word] = earlier[word]
+                continue
             stem = word.rstrip(PUNCTUATION)
             if stem and stem.decode("utf-8").isalpha():
                 stems[word] = stem
@@ -108,7 +113,7 @@ class Encoder:
                 for word, end in zip(plain, (4 * ends).tolist(), strict=True):
                     known[word.encode()] = data[start:end]
                     start = end
-        for word in words:
+        for word in new:
             if word not in known:
                 stem = stems.get(word)
                 if stem in known:
@@ -135,10 +140,9 @@ class Encoder:
 
     def _encode(self, batch: list[bytes]) -> Iterator[bytes]:
         words = [data.split() for data in batch]
-        ids = [list(map(self._known.get, row)) for row in words]
-        self._learn({w for row, known in zip(words, ids, strict=True) if None in known for w, k in zip(row, known, strict=True) if k is None})
-        for row, known in zip(words, ids, strict=True):
-            yield b"".join([self._known[w] if k is None else k for w, k in zip(row, known, strict=True)] if None in known else known)
+        self._learn(set().union(*words))
+        for row in words:
+            yield b"".join(map(self._known.__getitem__, row))
 
 
 @lru_cache(maxsize=1)

@@ -28,7 +28,10 @@ def _tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
 
 
-def test_encoder_equals_the_tokenizer_on_whole_texts():
+@pytest.mark.parametrize("remembered", [token_files.REMEMBERED, 12])
+def test_encoder_equals_the_tokenizer_on_whole_texts(monkeypatch, remembered):
+    monkeypatch.setattr(token_files, "REMEMBERED", remembered)
+    monkeypatch.setattr(token_files, "BATCH", remembered)
     encoder = token_files.Encoder(_tokenizer_file())
     for _ in range(2):  # the second time all words are known
         for text, data in zip(ODD_TEXTS, encoder.encode(ODD_TEXTS), strict=True):
