@@ -35,8 +35,8 @@ MAGIC = b"TOKPACK1"
 BLOCK = 1 << 16
 FOOTER = struct.Struct("<8s5q")
 RECORD = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("n", "<i8")])
-#: Words whose ids a worker remembers. When half of them are new, those that were not met meanwhile are forgotten.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers, about 200 bytes each. When half of them are new, those that were not met meanwhile are forgotten.
+REMEMBERED = 1_600_000
 #: Bytes of text encoded together.
 BATCH = 1 << 20
 #: ASCII punctuation that always forms words of its own; an apostrophe may belong to a word.
