@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from moneyloom.llm import tables as T
 from moneyloom.sources.tables import read_table
 
-SEEDS = ("11011011", "1110010111")
+#: However words are changed in an item of up to 20 words, one of these fits if enough stay equal to count as leaked.
+SEEDS = ("1111", "11011", "100111", "1010101")
+#: Items of fewer words are not searched for.
+LEAST_WORDS = 8
 #: Benchmark windows that are broadcast at once (about 32 bytes each); a larger benchmark is searched in several blocks.
 BROADCAST_WINDOWS = 400_000
 #: A passage counts as leaked when a stretch of an alignment agrees in this many words, or in this share of a shorter item.
@@ -45,8 +48,8 @@ def _windows(words: Column, seed: str, number: int) -> Column:
 
 def _seeded(rows: DataFrame, key: str) -> DataFrame:
     """One row for each window: its key, hash and place."""
-    seeded = [rows.select(key, F.posexplode(_windows(F.col("_words"), seed, n)).alias("_at", "_hash")) for n, seed in enumerate(SEEDS)]
-    return reduce(DataFrame.union, seeded)
+    windows = F.array(*[_windows(F.col("_words"), seed, n) for n, seed in enumerate(SEEDS)])
+    return rows.select(key, F.explode(windows).alias("_hashes")).select(key, F.posexplode("_hashes").alias("_at", "_hash"))
 
 
 def _equal_in_stretch(words: Column, wanted: Column, first: Column) -> Column:
@@ -71,10 +74,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``first_word``, the place in the document where the item would begin (below
     0 if its start is missing).  Of several alignments the one whose best
     stretch has most equal words is given, the earliest among equals.  Null and empty texts overlap
-    with nothing, nor do items shorter than the shortest seed, which ordinary
+    with nothing, nor do items of fewer than ``LEAST_WORDS`` words, which ordinary
     phrases would match.  Repeated rows give one row.
     """
-    items = T.stored(benchmark.select("item_id", F.xxhash64("item_id", "text").alias("_item"), _words("text").alias("_words")).distinct(), "benchmark-words")
+    items = T.stored(benchmark.select("item_id", F.xxhash64("item_id", "text").alias("_item"), _words("text").alias("_words")).distinct().where(F.size("_words") >= LEAST_WORDS), "benchmark-words")
     seeds = T.stored(_seeded(items, "_item").withColumnRenamed("_at", "_from"), "benchmark-windows")
     blocks = max(1, -(-seeds.count() // BROADCAST_WINDOWS))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_doc"), _words("text").alias("_words"))

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from moneyloom.llm import decontamination, mixing, near_duplicates, quality, sharding
@@ -154,6 +155,26 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 7, 8]
 
 
+@pytest.mark.parametrize("size", range(8, 21))
+def test_some_seed_fits_every_accepted_change(size):
+    equal = min(decontamination.LEAKED_WORDS, -(-4 * size // 5))
+    kept = np.array([sum(1 << k for k in places) for places in combinations(range(size), equal)])
+    fits = np.zeros(len(kept), bool)
+    for seed in decontamination.SEEDS:
+        for at in range(size - len(seed) + 1):
+            window = int(seed[::-1], 2) << at
+            fits |= kept & window == window
+    assert fits.all()
+
+
+def test_benchmark_passages_with_evenly_changed_words_are_found(spark):
+    draw = random.Random(14)
+    items = [(every, _text(draw, 59)) for every in (2, 3, 4, 5, 6)]
+    docs = [(every, " ".join("other" if k % every == 1 else w for k, w in enumerate(text.split()))) for every, text in items]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found.collect()) == [(2, 2, 30), (3, 3, 39), (4, 4, 44), (5, 5, 47), (6, 6, 49)]
+
+
 def test_long_texts_with_few_words_in_common_places_are_clean(spark):
     draw = random.Random(12)
     words = _text(draw, 40).split()
