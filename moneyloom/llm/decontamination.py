@@ -67,16 +67,8 @@ def _equal_in_stretch(words: Column, wanted: Column, first: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(wanted) - 1), start, step, lambda state: state["found"])
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Leaked passages: one row for each document and benchmark item that overlap.
-
-    Columns: ``doc_id``, ``item_id``, ``matched_words``, ``item_words`` and
-    ``first_word``, the place in the document where the item would begin (below
-    0 if its start is missing).  Of several alignments the one whose best
-    stretch has most equal words is given, the earliest among equals.  Null and empty texts overlap
-    with nothing, nor do items of fewer than ``LEAST_WORDS`` words, which ordinary
-    phrases would match.  Repeated rows give one row.
-    """
+def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of :func:`benchmark_overlaps` with ``_doc``, the hash of the document's id and text."""
     items = T.stored(benchmark.select("item_id", F.xxhash64("item_id", "text").alias("_item"), _words("text").alias("_words")).distinct().where(F.size("_words") >= LEAST_WORDS), "benchmark-words")
     seeds = T.stored(_seeded(items, "_item").withColumnRenamed("_at", "_from"), "benchmark-windows")
     blocks = max(1, -(-seeds.count() // BROADCAST_WINDOWS))
@@ -90,16 +82,30 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     aligned = rows.join(hits, "_doc").join(items.select("item_id", "_item", F.col("_words").alias("_wanted")), "_item")
     same = _equal_in_stretch(F.col("_words"), F.col("_wanted"), F.col("first_word"))
-    aligned = aligned.select("doc_id", "item_id", F.size("_wanted").alias("item_words"), same.alias("_same"), "first_word")
-    best = aligned.groupBy("doc_id", "item_id", "item_words").agg(F.max(F.struct("_same", (-F.col("first_word")).alias("_back"))).alias("_best"))
-    found = best.select("doc_id", "item_id", F.col("_best._same").alias("matched_words"), "item_words", (-F.col("_best._back")).alias("first_word"))
+    aligned = aligned.select("_doc", "doc_id", "item_id", F.size("_wanted").alias("item_words"), same.alias("_same"), "first_word")
+    best = aligned.groupBy("_doc", "doc_id", "item_id", "item_words").agg(F.max(F.struct("_same", (-F.col("first_word")).alias("_back"))).alias("_best"))
+    found = best.select("_doc", "doc_id", "item_id", F.col("_best._same").alias("matched_words"), "item_words", (-F.col("_best._back")).alias("first_word"))
     return found.where(F.col("matched_words") >= F.least(F.lit(LEAKED_WORDS), F.ceil(F.col("item_words") * LEAKED_SHARE)))
 
 
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Leaked passages: one row for each document and benchmark item that overlap.
+
+    Columns: ``doc_id``, ``item_id``, ``matched_words``, ``item_words`` and
+    ``first_word``, the place in the document where the item would begin (below
+    0 if its start is missing).  Of several alignments the one whose best
+    stretch has most equal words is given, the earliest among equals.  Null and empty texts overlap
+    with nothing, nor do items of fewer than ``LEAST_WORDS`` words, which ordinary
+    phrases would match.  Repeated rows give one row; rows
+    that share an id, or have none, but differ in text are documents of their own.
+    """
+    return _overlaps(docs, benchmark).drop("_doc")
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage; rows with a null id are kept only if no such row holds one."""
-    leaked = T.stored(benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct(), "leaked-documents")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")
+    """The documents that hold no benchmark passage, whatever other rows with the same id, or without one, hold."""
+    leaked = T.stored(_overlaps(docs, benchmark).select(F.col("_doc").alias("_leaked")).distinct(), "leaked-documents")
+    return docs.join(leaked, F.xxhash64(docs["doc_id"], docs["text"]) == leaked["_leaked"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,6 +175,14 @@ def test_benchmark_passages_with_evenly_changed_words_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found.collect()) == [(2, 2, 30), (3, 3, 39), (4, 4, 44), (5, 5, 47), (6, 6, 49)]
 
 
+def test_clean_documents_stay_beside_leaked_ones_with_the_same_id_or_none(spark):
+    draw = random.Random(15)
+    item, *clean = (_text(draw, 30) for _ in range(4))
+    docs = spark.createDataFrame([(None, item), (None, clean[0]), (None, None), (7, item), (7, clean[1]), (8, clean[2])], "doc_id long, text string")
+    kept = decontamination.without_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, clean[0]), (None, None), (7, clean[1]), (8, clean[2])])
+
+
 def test_long_texts_with_few_words_in_common_places_are_clean(spark):
     draw = random.Random(12)
     words = _text(draw, 40).split()
