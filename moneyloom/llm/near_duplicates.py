@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
 1. Each text becomes its set of five-word shingles and 252 minima of hashed
-   shingles.  Bands of minima propose candidates; of each minimum only its two
-   lowest bits are kept, packed into 64 bytes.
+   shingles.  Bands of minima propose candidates; of each minimum only two
+   mixed bits are kept, packed into 64 bytes.
 2. Texts with equal sets count once.  Candidates are gathered into groups.
 3. Within a group, packed signatures are compared by counting bits, corrected
    for chance agreement; pairs near the threshold or above are confirmed on their
@@ -60,9 +60,13 @@ def band_keys(minima: np.ndarray) -> np.ndarray:
 
 
 def packed_bits(minima: np.ndarray) -> np.ndarray:
-    """The lowest ``BITS`` bits of each minimum, 64 bytes for each set."""
+    """``BITS`` bits of each minimum, 64 bytes for each set.
+
+    Minima are mixed first: their own lowest bits follow from those of the
+    shingle, so that two small sets would agree by chance too often or too rarely.
+    """
     low = np.zeros((minima.shape[1], 256), np.uint8)
-    low[:, :MINIMA] = (minima & ((1 << BITS) - 1)).T
+    low[:, :MINIMA] = (mix(minima.astype(np.uint64)) & np.uint64((1 << BITS) - 1)).T
     cells = low.reshape(-1, 64, 4)
     return cells[:, :, 0] | cells[:, :, 1] << 2 | cells[:, :, 2] << 4 | cells[:, :, 3] << 6
 

@@ -130,6 +130,13 @@ def test_near_duplicates_equal_brute_force(spark, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_signatures_of_small_similar_sets_pass_the_check():
+    draw = np.random.default_rng(3)
+    larger = [draw.integers(0, 1 << 63, 5).astype(np.uint64) for _ in range(5_000)]
+    one, other = (near_duplicates.packed_bits(near_duplicates.minima_of(sets)).view(np.uint64) for sets in (larger, [s[:4] for s in larger]))
+    assert near_duplicates.estimated_similarity(one, other).min() >= 0.8 - near_duplicates.MARGIN
+
+
 def test_one_document_of_each_group_stays(spark):
     same = "this text stands here in several copies of itself"
     rows = [(3, same, "a"), (2, same, "b"), (2, same, "b"), (None, same, "c"), (4, "", "a"), (5, None, "a"), (6, "another text", "a")]
