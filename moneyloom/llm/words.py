@@ -1,6 +1,6 @@
 """Words of whole texts as 64-bit numbers, found with numpy for many texts at once.
 
-Letters A-Z count as a-z; a word is a run of bytes other than the six ASCII
+Letters A-Z count as a-z unless asked otherwise; a word is a run of bytes other than the six ASCII
 white-space characters.  A word's number is a polynomial hash of its bytes,
 read off running sums, so the cost is a few array operations for each byte of
 text and does not depend on how many different words there are.
@@ -27,7 +27,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 class WordHasher:
     """Hashes words; keeps the powers it needs between calls."""
 
-    def __init__(self) -> None:
+    def __init__(self, fold: bool = True) -> None:
+        self._fold = fold
         self._up = self._down = np.empty(0, np.uint64)
 
     def _piece(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +49,8 @@ class WordHasher:
         batch: list[bytes] = []
         held = 0
         for text in texts:
-            data = (text or "").encode("utf-8", "replace").lower()
+            data = (text or "").encode("utf-8", "replace")
+            data = data.lower() if self._fold else data
             if len(data) > CHUNK:
                 yield from self._flush(batch)
                 batch, held = [], 0
