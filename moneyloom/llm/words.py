@@ -44,6 +44,16 @@ class WordHasher:
         np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * self._up[:n], out=total[1:])
         return mix((total[end] - total[start]) * self._down[start]), start
 
+    def buffer(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and start places of the words of a buffer of any length, hashed piece by piece."""
+        hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        for piece in _cut(data):
+            found, start = self._piece(piece)
+            hashes.append(found)
+            starts.append(start + at)
+            at += len(piece)
+        return np.concatenate(hashes), np.concatenate(starts)
+
     def words(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """For each text the hashes of its words in order; none for null."""
         batch: list[bytes] = []
@@ -54,7 +64,7 @@ class WordHasher:
             if len(data) > CHUNK:
                 yield from self._flush(batch)
                 batch, held = [], 0
-                yield np.concatenate([self._piece(p)[0] for p in _cut(data)])
+                yield self.buffer(data)[0]
                 continue
             batch.append(data)
             held += len(data) + 1
