@@ -48,3 +48,28 @@ def test_worksheet_headers_are_renamed_and_unknown_columns_carried(spark):
 def test_clashing_names_are_rejected(spark):
     with pytest.raises(ValueError, match="'My Note' and 'my_note' become 'my_note'"):
         normalize_columns(spark.createDataFrame([(1, 2)], "`My Note` int, my_note int"))
+
+
+PLAIN = "Date Time,Amount,Currency,Description,Running Balance"
+
+
+def test_plain_exports_keep_line_order_and_accounts_apart(spark, scratch_dir):
+    files = f"{scratch_dir}/in"
+    _write(f"{files}/account_id=1/file_name=jan.csv", "x.csv", PLAIN, "01-02-2025 10:00:00.0,-50,GBP,Card transaction a,105", "01-02-2025 10:00:00.0,-50,GBP,Card transaction b,55")
+    _write(f"{files}/account_id=2/file_name=jan.csv", "x.csv", PLAIN, "01-02-2025 10:00:00.0,-50,GBP,Card transaction a,5", "01-02-2025 10:00:00.0,50,GBP,Card transaction b,55")
+    daily = exports.daily_balances_of_exports(spark, exports.exported_files(spark, files), f"{scratch_dir}/out")
+    rows = {r.account_id: (r.opening_balance, r.closing_balance, r.transaction_count) for r in daily.collect()}
+    assert rows == {1: (155.0, 55.0, 2), 2: (55.0, 55.0, 2)}
+
+
+def test_lines_are_numbered_alike_however_a_file_is_split(spark, scratch_dir):
+    for name in ("b", "a"):
+        _write(f"{scratch_dir}/in", f"{name}.csv", PLAIN, *[f"01-02-2025 10:00:00.0,{k},GBP,{name}{k},{k}" for k in range(1, 3001)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128MB", "9000b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            lines = exports.exported_lines(spark, [f"{scratch_dir}/in"], line_breaks=False).collect()
+            assert len(lines) == 6000 and all(r.line_no == int(r.amount) and r.file_name.endswith(f"{r.description[0]}.csv") for r in lines)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
