@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_matches_sql
 from conftest import data_root
-from moneyloom.plans import accounts, bank, history, layers, pensions
+from moneyloom.plans import accounts, bank, history, layers, pensions, reconciliation
 
 CASES = [
     (bank.bank_statement_cleanse, bank.STATEMENT_CLEANSE_SQL),
@@ -75,6 +75,7 @@ CASES = [
     (history.statement_coverage_gaps, history.COVERAGE_GAPS_SQL),
     (history.pension_tax_year_summary, history.TAX_YEAR_SQL),
     (history.pension_figures_by_landing, history.FIGURES_BY_LANDING_SQL),
+    (reconciliation.ledger_with_true_repeats, reconciliation.TRUE_REPEATS_SQL),
 ]
 
 
