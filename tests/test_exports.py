@@ -57,7 +57,7 @@ def test_plain_exports_keep_line_order_and_accounts_apart(spark, scratch_dir):
     files = f"{scratch_dir}/in"
     _write(f"{files}/account_id=1/file_name=jan.csv", "x.csv", PLAIN, "01-02-2025 10:00:00.0,-50,GBP,Card transaction a,105", "01-02-2025 10:00:00.0,-50,GBP,Card transaction b,55")
     _write(f"{files}/account_id=2/file_name=jan.csv", "x.csv", PLAIN, "01-02-2025 10:00:00.0,-50,GBP,Card transaction a,5", "01-02-2025 10:00:00.0,50,GBP,Card transaction b,55")
-    daily = exports.daily_balances_of_exports(spark, exports.exported_files(spark, files), f"{scratch_dir}/out")
+    daily = exports.daily_balances_of_exports(spark, [files], exports.exported_files(spark, files), f"{scratch_dir}/out")
     rows = {r.account_id: (r.opening_balance, r.closing_balance, r.transaction_count) for r in daily.collect()}
     assert rows == {1: (155.0, 55.0, 2), 2: (55.0, 55.0, 2)}
 
