@@ -10,9 +10,9 @@ instead of recomputing it (see ``moneyloom.sources.commits``):
 * The (account, currency, date) days that a batch touches are recomputed from
   all lines seen so far and written as new revisions; readers take each day's
   latest one.  Other days are neither read nor written.
-* One manifest per batch publishes all of it, with the files the batch consumed.
+* One snapshot per batch publishes all of it, with the files the batch consumed.
   A restart skips consumed files; a batch cut short is simply merged again.
-* ``compact`` rewrites the store as one batch when many have piled up.
+* Batches that pile up are merged into larger ones; ``compact`` merges all.
 
 The same ``merge_batch`` runs inside Structured Streaming's ``foreachBatch``
 (see ``moneyloom.streaming``).
@@ -20,6 +20,7 @@ The same ``merge_batch`` runs inside Structured Streaming's ``foreachBatch``
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from moneyloom.operators import ledger
 from moneyloom.sources import layers as L
-from moneyloom.sources.commits import CommitLog, latest_rows
+from moneyloom.sources.commits import CommitLog, Part, latest_rows
 from moneyloom.sources.tables import STATEMENT_LINES, read_table
 
 KEYS = list(ledger.ACCOUNT_KEYS)
@@ -47,23 +48,42 @@ DAILY_COLUMNS = (
 )
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    once = ledger.dedupe_transactions(lines.drop("month")).select(*ledger.CLEANSED_COLUMNS)
+    return once.withColumn("month", F.date_format("datetime", "yyyy-MM"))
+
+
+TABLES = {
+    "cleansed": Part(CLEANSED_SCHEMA, ("month",), _first_lines),
+    "daily": Part(DAILY_SCHEMA, reduced=lambda days: latest_rows(days, [*KEYS, "date"])),
+    "files": Part("file_name string", reduced=lambda files: files.distinct()),
+}
+
+
 @dataclass(frozen=True)
 class LedgerStore:
     """Folder of one incrementally maintained ledger."""
 
     root: str
+    fan_in: int = 16
 
     @property
     def log(self) -> CommitLog:
-        return CommitLog(self.root)
+        return CommitLog(self.root, self.fan_in)
 
 
 def _lines(spark: SparkSession, store: LedgerStore) -> DataFrame:
     return store.log.read(spark, "cleansed", CLEANSED_SCHEMA)
 
 
-def merge_batch(spark: SparkSession, store: LedgerStore, lines: DataFrame, batch_id: int, refresh_daily: bool = True) -> None:
-    """Merge one batch of raw statement lines and publish it together with its revised days."""
+def merge_batch(
+    spark: SparkSession, store: LedgerStore, lines: DataFrame, batch_id: int, refresh_daily: bool = True, writer: str = "batches",
+) -> None:
+    """Merge one batch of raw statement lines and publish it together with its revised days.
+
+    Batches are told apart by ``writer`` and number: what one backfill or stream
+    brought stays when another starts counting anew.
+    """
     log = store.log
     revision = log.next_revision(spark)
     typed = ledger.dedupe_transactions(ledger.type_statement_lines(lines)).select(*ledger.CLEANSED_COLUMNS)
@@ -74,7 +94,8 @@ def merge_batch(spark: SparkSession, store: LedgerStore, lines: DataFrame, batch
     if refresh_daily:
         fresh = spark.read.schema(CLEANSED_SCHEMA).parquet(parts["cleansed"])
         parts["daily"] = log.write_part(_revised_days(fresh, _lines(spark, store), revision), "daily")
-    log.commit(spark, revision, batch_id, parts)
+    log.commit(spark, revision, (writer, batch_id), parts)
+    log.merge(spark, TABLES)
 
 
 def _revised_days(fresh: DataFrame, earlier: DataFrame, revision: int) -> DataFrame:
@@ -90,19 +111,13 @@ def _revised_days(fresh: DataFrame, earlier: DataFrame, revision: int) -> DataFr
 
 
 def compact(spark: SparkSession, store: LedgerStore) -> None:
-    """Rewrite the live rows of the store as one batch; earlier files stay until someone removes them."""
-    log = store.log
-    revision = log.next_revision(spark)
-    cleansed = read_cleansed(spark, store).withColumn("month", F.date_format("datetime", "yyyy-MM"))
-    daily = latest_rows(log.read(spark, "daily", DAILY_SCHEMA), [*KEYS, "date"])
-    log.commit(spark, revision, -revision, {
-        "cleansed": log.write_part(cleansed, "cleansed", "month"), "daily": log.write_part(daily, "daily"),
-    }, whole=True)
+    """Merge the live parts of the store into one.  Of a batch committed once more after that, reading drops the repeated lines."""
+    store.log.merge(spark, TABLES, everything=True)
 
 
 def consumed_files(spark: SparkSession, store: LedgerStore) -> DataFrame:
     """Names of the files that committed batches have merged."""
-    return store.log.read(spark, "files", "file_name string", every=True)
+    return store.log.read(spark, "files", "file_name string")
 
 
 def run_incremental(spark: SparkSession, lines: DataFrame, store: LedgerStore, unit: str = "month",
@@ -117,9 +132,9 @@ def run_incremental(spark: SparkSession, lines: DataFrame, store: LedgerStore, u
     landed = store.log.write_part(lines.join(files, ["file_name"]).select(*lines.columns, "_window"), "landing", "_window")
     table = spark.read.schema(lines.withColumn("_window", F.lit("")).schema).parquet(landed)
     windows = [r[0] for r in table.select("_window").distinct().orderBy("_window").collect()]
-    start = 1 + max((e.batch_id for e in store.log.entries(spark)), default=-1)
+    run = f"run-{uuid.uuid4().hex}"
     for n, name in enumerate(windows):
-        merge_batch(spark, store, table.where(F.col("_window") == name).drop("_window"), start + n, refresh_daily)
+        merge_batch(spark, store, table.where(F.col("_window") == name).drop("_window"), n, refresh_daily, run)
     return len(windows)
 
 

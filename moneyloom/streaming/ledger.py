@@ -19,7 +19,7 @@ from moneyloom.operators import pensions as P
 from moneyloom.operators import timeseries as T
 from moneyloom.plans.incremental import LedgerStore, merge_batch
 from moneyloom.sources import layers as L
-from moneyloom.sources.commits import CommitLog
+from moneyloom.sources.commits import CommitLog, Part
 
 LANDING_SCHEMA = (
     "sheet string, holder_id bigint, sheet_version string, row_no bigint, entry_time string, platform string, "
@@ -30,6 +30,12 @@ FIGURES_SCHEMA = (
     "gain_loss_absolute double, gain_loss_percentage double, value_label string, cash_label string, "
     "gain_label string, percentage_label string, revision bigint"
 )
+TABLES = {"landings": Part(LANDING_SCHEMA), "figures": Part(FIGURES_SCHEMA)}
+
+
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint through all restarts; a new checkpoint has another."""
+    return spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first().value
 
 
 def start_statement_stream(
@@ -43,7 +49,7 @@ def start_statement_stream(
     """Cleanse streaming statement lines into ``store`` (and refresh its daily table)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, store, batch, batch_id, refresh_daily)
+        merge_batch(batch.sparkSession, store, batch, batch_id, refresh_daily, stream_name(batch.sparkSession, checkpoint))
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if name:
@@ -56,7 +62,7 @@ def start_statement_stream(
 # Pension worksheets
 
 
-def merge_landings(spark: SparkSession, root: str, landings: DataFrame, tracked: Sequence[str], batch_id: int) -> None:
+def merge_landings(spark: SparkSession, root: str, landings: DataFrame, tracked: Sequence[str], batch_id: int, writer: str = "landings") -> None:
     """Add one batch of worksheet landing rows and recompute the figures of the holders in it.
 
     Of each holder's worksheet the newest landing counts, whatever order the
@@ -69,13 +75,14 @@ def merge_landings(spark: SparkSession, root: str, landings: DataFrame, tracked:
     landed = landings.select(*P.LANDING_COLUMNS, F.lit(revision).cast("bigint").alias("revision"))
     parts = {"landings": log.write_part(landed, "landings")}
     fresh = spark.read.schema(LANDING_SCHEMA).parquet(parts["landings"])
-    earlier = log.read(spark, "landings", LANDING_SCHEMA, without_batch=batch_id)
+    earlier = log.read(spark, "landings", LANDING_SCHEMA, without=(writer, batch_id))
     rows = fresh.unionByName(earlier.join(fresh.select("holder_id").distinct(), ["holder_id"], "left_semi"))
     newest = rows.groupBy("sheet", "holder_id").agg(F.max("sheet_version").alias("sheet_version"))
     current = L.materialize(rows.join(newest, ["sheet", "holder_id", "sheet_version"], "left_semi"), "pension-sheets")
     figures = P.latest_figures(P.performance_series(P.cleanse_worksheets(current.select(*P.LANDING_COLUMNS), tracked)))
     parts["figures"] = log.write_part(figures.withColumn("revision", F.lit(revision).cast("bigint")), "figures")
-    log.commit(spark, revision, batch_id, parts)
+    log.commit(spark, revision, (writer, batch_id), parts)
+    log.merge(spark, TABLES)
 
 
 def start_pension_stream(
@@ -94,7 +101,7 @@ def start_pension_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_landings(batch.sparkSession, root, batch, tracked, batch_id)
+        merge_landings(batch.sparkSession, root, batch, tracked, batch_id, stream_name(batch.sparkSession, checkpoint))
 
     writer = both.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

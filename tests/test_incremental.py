@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moneyloom.operators import ledger
 from moneyloom.plans import incremental as I
-from moneyloom.sources.commits import CommitLog
+from moneyloom.sources.commits import CommitLog, Part, latest_rows
 from moneyloom.streaming import ledger as S
 
 
@@ -62,6 +62,40 @@ def test_a_merge_stopped_before_it_is_published_loses_nothing(spark, sf0001, scr
     assert _rows(I.read_daily(spark, store)) == _rows(ledger.daily_balances(want))
 
 
+def test_a_stream_adds_to_a_backfill_and_a_new_checkpoint_to_an_old_store(spark, sf0001, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet"))
+    third = F.pmod(F.xxhash64("file_name"), F.lit(3))
+    store = I.LedgerStore(f"{scratch_dir}/store")
+    I.run_incremental(spark, lines.where(third == 0), store, unit="year")
+    for part in (1, 2):
+        lines.where(third == part).coalesce(1).write.parquet(f"{scratch_dir}/landing-{part}")
+        stream = spark.readStream.schema(lines.schema).parquet(f"{scratch_dir}/landing-{part}")
+        S.start_statement_stream(stream, store, f"{scratch_dir}/checkpoint-{part}").awaitTermination()
+    want = ledger.cleanse_statement(lines)
+    assert _rows(I.read_cleansed(spark, store)) == _rows(want.select(*ledger.CLEANSED_COLUMNS))
+    assert _rows(I.read_daily(spark, store)) == _rows(ledger.daily_balances(want))
+
+
+def test_the_live_parts_stay_few_as_batches_pile_up(spark, scratch_dir):
+    log = CommitLog(scratch_dir, fan_in=3)
+    tables = {"rows": Part("k long, revision long", reduced=lambda rows: latest_rows(rows, ["k"]))}
+    most = 0
+    for batch in range(30):
+        for _ in range(1 + (batch % 7 == 0)):  # some batches are committed twice
+            revision = log.next_revision(spark)
+            rows = spark.createDataFrame([(batch, revision), (batch % 5, revision)], "k long, revision long").coalesce(1)
+            log.commit(spark, revision, ("w", batch), {"rows": log.write_part(rows, "rows")})
+            log.merge(spark, tables)
+        most = max(most, len(log.entries(spark)))
+    # At most two parts of each of four sizes, the writer's last batch, and one that is about to be merged.
+    assert most <= 10
+    found = {r.k: r.revision for r in latest_rows(log.read(spark, "rows", "k long, revision long"), ["k"]).collect()}
+    assert sorted(found) == list(range(30)) and found[4] > found[3] > found[2] > found[1] > found[0] > found[24]
+    # The newest snapshot is found although a later one was never finished.
+    os.makedirs(f"{scratch_dir}/commits/{9:012d}/version={999:012d}_x")
+    assert revision < log.next_revision(spark) < 999
+
+
 def _landing(version: str, *values: tuple) -> list[tuple]:
     rows = [("snapshots", 1, version, k, day, "Wahed", value, None, None) for k, (day, value) in enumerate(values, start=2)]
     return [*rows, ("cashflows", 1, version, 2, "01/01/2024", "Wahed", "£50.00", None, None)]
