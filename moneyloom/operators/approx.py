@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moneyloom.sources.layers import materialize
+
 # Number of hash buckets used to locate each key's sample boundary.
 SAMPLE_BUCKETS = 4096
 _HASH_SPAN = float(2**63)
@@ -92,3 +94,44 @@ def sample_per_key(
     rank = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_u", *id_cols))
     ranked = chosen.withColumn("_rank", rank)
     return ranked.where(F.col("_rank") <= F.col("_take")).drop("_u", "_b", "_take", "_n", "_rank")
+
+
+# --------------------------------------------------------------------------
+# Daily summaries that answer for any span of months
+
+#: Sizes of the stored sketches: about 1.6 percent error in counts of people, half a percent in ranks of amounts.
+PEOPLE_LG_K, AMOUNTS_K = 12, 500
+
+
+def daily_activity_summaries(cleansed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows, and mergeable sketches of people and of absolute amounts, for every key and ``date``.
+
+    ``cleansed`` also carries ``payee_name`` and ``payer_name``.  People are the
+    payees of outgoing and the payers of incoming transfers.  Rows without a
+    time or an amount are left out.
+    """
+    kind = F.col("transaction_type")
+    person = F.when(kind == "transfer_out", F.col("payee_name")).when(kind == "transfer_in", F.col("payer_name"))
+    # Ten-thousandths are whole numbers, so a sketch returns amounts as they were.
+    amount = (F.abs("amount") * 10_000).cast("bigint")
+    rows = cleansed.where("datetime IS NOT NULL AND amount IS NOT NULL").select(*keys, F.to_date("datetime").alias("date"), person.alias("_person"), amount.alias("_amount"))
+    return rows.groupBy(*keys, "date").agg(
+        F.count("*").alias("n"), F.hll_sketch_agg("_person", F.lit(PEOPLE_LG_K)).alias("people"), F.kll_sketch_agg_bigint("_amount", F.lit(AMOUNTS_K)).alias("amounts"))
+
+
+def activity_by_span(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Figures for every span between two months in which a key was active, from its daily summaries.
+
+    Days are merged into months first.  From each first month on, a running merge
+    adds one month at a time, so every span costs a single merge.
+    """
+    def merged(count: Column, people: Column, amounts: Column) -> list[Column]:
+        return [count.alias("n"), people.alias("people"), amounts.alias("amounts")]
+
+    sums = F.sum("n"), F.hll_union_agg("people"), F.kll_merge_agg_bigint("amounts", F.lit(AMOUNTS_K))
+    months = materialize(summaries.groupBy(*keys, F.date_format("date", "yyyy-MM").alias("last_month")).agg(*merged(*sums)), "monthly-summaries")
+    spans = months.join(months.select(*keys, F.col("last_month").alias("first_month")), list(keys)).where("first_month <= last_month")
+    so_far = Window.partitionBy(*keys, "first_month").orderBy("last_month").rowsBetween(Window.unboundedPreceding, 0)
+    spans = spans.select(*keys, "first_month", "last_month", *merged(*[s.over(so_far) for s in sums]))
+    at = [(F.kll_sketch_get_quantile_bigint("amounts", F.lit(q)) / F.lit(10_000).cast("decimal(5,0)")).cast("decimal(18,4)").alias(name) for q, name in ((0.5, "p50"), (0.9, "p90"))]
+    return spans.select(*keys, "first_month", "last_month", "n", F.hll_sketch_estimate("people").alias("people_est"), *at)

@@ -10,6 +10,8 @@ from moneyloom.operators import approx, ledger, models
 from moneyloom.operators import pensions as P
 from moneyloom.operators import timeseries as T
 from moneyloom.plans import pensions as pension_plans
+from moneyloom.plans.layers import BANK_DOMAIN, DEFAULT_ENVIRONMENT
+from moneyloom.sources import layers as L
 from moneyloom.sources.tables import STATEMENT_LINES, read_table
 
 ACCOUNT_KEYS = list(ledger.ACCOUNT_KEYS)
@@ -32,6 +34,14 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.amount_quantiles(cleansed, [*ACCOUNT_KEYS, "transaction_type"])
 
 
+def period_activity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People dealt with and typical amounts for any span of months, from stored daily summaries alone."""
+    cleansed = ledger.cleanse_statement(_lines(spark, data_dir), carry=("payee_name", "payer_name"))
+    dataset = L.dataset_path(L.fresh_run_dir(spark, "activity-summaries"), DEFAULT_ENVIRONMENT, BANK_DOMAIN, "staging", "daily_activity")
+    L.write_version(approx.daily_activity_summaries(cleansed, ACCOUNT_KEYS), dataset)
+    return approx.activity_by_span(L.read_latest(spark, dataset), ACCOUNT_KEYS)
+
+
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card merchants holding a large share of distinct card lines, with counts."""
     lines = _lines(spark, data_dir).select("file_name", "line_no", "merchant", "description")

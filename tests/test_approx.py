@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -112,3 +113,27 @@ def test_category_month_spend_covers_every_dated_line(spark, sf0001):
     assert out.where(F.col("spending_category").isNull()).count() == 0
     net = out.agg(F.sum(F.col("money_in") - F.col("money_out"))).first()[0]
     assert net == dated.agg(F.sum("amount")).first()[0]
+
+
+def test_span_estimates_stay_within_their_error(spark, sf0001):
+    """Every span of months is compared with exact figures from the transactions."""
+    lines = spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet"))
+    exact = ledger.cleanse_statement(lines, carry=("payee_name", "payer_name")).where("datetime IS NOT NULL AND amount IS NOT NULL").toPandas()
+    exact["month"] = exact["datetime"].dt.strftime("%Y-%m")
+    exact["person"] = exact["payee_name"].where(exact["transaction_type"] == "transfer_out", exact["payer_name"].where(exact["transaction_type"] == "transfer_in"))
+    by_key = {key: rows.assign(size=rows["amount"].abs()) for key, rows in exact.groupby(["account_id", "currency"])}
+    found = insights.period_activity_estimates(spark, sf0001).collect()
+    assert len(found) == sum(m * (m + 1) // 2 for m in (rows["month"].nunique() for rows in by_key.values()))
+    people_off, rank_off = [], []
+    for r in found:
+        rows = by_key[r.account_id, r.currency]
+        rows = rows[(rows["month"] >= r.first_month) & (rows["month"] <= r.last_month)]
+        people = rows["person"].nunique()
+        assert r.n == len(rows) and (r.people_est > 0) == (people > 0)
+        people_off.append(abs(r.people_est - people) / max(people, 1))
+        for q, value in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = rows["size"].rank(method="min")[rows["size"] == value].iloc[0], (rows["size"] <= value).sum()
+            rank_off.append((max(ranks[0] - q * r.n, q * r.n - ranks[1], 0) - 1) / r.n)
+    people_off, rank_off = pd.Series(people_off), pd.Series(rank_off)
+    assert people_off.quantile(0.95) <= 0.05 and people_off.max() <= 0.2
+    assert rank_off.quantile(0.95) <= 0.01 and rank_off.max() <= 0.03
