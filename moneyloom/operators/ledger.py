@@ -241,42 +241,38 @@ def chronological_positions(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_K
     )
 
 
-def balance_continuity_breaks(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
-    """Rows whose running balance is not the previous balance plus their amount.
+def balance_gaps(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
+    """Rows whose running balance is not the previous balance plus their amount, with the ``previous`` balance and time.
 
     A row's predecessor is the previous dated row of its key in time order.
     Within a range of the globally ordered rows it comes from a window; the
-    first row of a (range, key) takes the last balance of the key's previous
+    first row of a (range, key) takes the last one of the key's previous
     range from a small per-range summary.
     """
     order = [F.asc(c) for c in ("datetime", *SOURCE_ORDER)]
     dated = cleansed.where(F.col("datetime").isNotNull())
     seg = _range_segments(dated, keys, order)
     seg_w = Window.partitionBy("_seg", *keys).orderBy(*order)
+    row = F.struct(F.col("running_balance").alias("balance"), "datetime")
     with_prev = seg.select(
-        "_seg", *keys, "datetime", "landed_at", "file_name", "line_no", "amount", "running_balance",
-        F.lag("running_balance").over(seg_w).alias("_prev_in_seg"),
+        "_seg", *keys, "datetime", *SOURCE_ORDER, "amount", "running_balance",
+        F.lag(row).over(seg_w).alias("_prev_in_seg"),
         (F.row_number().over(seg_w) == 1).alias("_first_of_seg"),
     )
-    seg_last = with_prev.groupBy("_seg", *keys).agg(
-        F.max(F.struct("datetime", *SOURCE_ORDER, F.col("running_balance").alias("v"))).getField("v").alias("_last")
-    )
+    seg_last = with_prev.groupBy("_seg", *keys).agg(F.max(F.struct("datetime", *SOURCE_ORDER, row.alias("v"))).getField("v").alias("_last"))
     prev_seg = seg_last.select(
         "_seg", *keys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_seg")).alias("_prev_seg_last"),
     )
-    joined = with_prev.join(prev_seg, ["_seg", *keys])
     previous = F.when(F.col("_first_of_seg"), F.col("_prev_seg_last")).otherwise(F.col("_prev_in_seg"))
-    out = joined.select(
-        *keys, "datetime", "file_name", "line_no",
-        previous.alias("previous_balance"), "amount", "running_balance",
-    ).where(
-        F.col("previous_balance").isNotNull() & F.col("amount").isNotNull() & F.col("running_balance").isNotNull()
-    )
-    expected = F.col("previous_balance") + F.col("amount")
-    return out.where(F.col("running_balance") != expected).withColumn(
-        "difference", (F.col("running_balance") - expected).cast("decimal(18,4)")
-    ).select(
-        *keys, "datetime", "file_name", "line_no",
-        F.col("previous_balance").cast("decimal(18,4)").alias("previous_balance"),
-        "amount", "running_balance", "difference",
+    rows = with_prev.join(prev_seg, ["_seg", *keys]).withColumn("previous", previous)
+    return rows.where(F.col("running_balance") != F.col("previous.balance") + F.col("amount")).select(
+        *keys, "datetime", "file_name", "line_no", "amount", "running_balance", "previous")
+
+
+def balance_continuity_breaks(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
+    """Rows whose running balance is not the previous balance plus their amount, and by how much."""
+    before = F.col("previous.balance")
+    return balance_gaps(cleansed, keys).select(
+        *keys, "datetime", "file_name", "line_no", before.cast("decimal(18,4)").alias("previous_balance"), "amount", "running_balance",
+        (F.col("running_balance") - (before + F.col("amount"))).cast("decimal(18,4)").alias("difference"),
     )

@@ -156,6 +156,39 @@ def tied_order(cleansed: DataFrame) -> DataFrame:
     return rows.mapInPandas(_ordered, schema)
 
 
+# --------------------------------------------------------------------------
+# Rows without a time
+
+
+def placed_undated(cleansed: DataFrame) -> DataFrame:
+    """Rows without a time, and the gap in the running balance that each one exactly fills.
+
+    A gap lies between two neighbouring dated rows whose balances don't follow
+    from each other.  An undated row fits if the balance before it is that of the
+    earlier row, and the balance after it is the one that the later row starts from.
+    ``gaps`` counts those it fits.  ``earliest`` and ``latest`` are set where it
+    fits one gap and no other undated row fits that gap.  A row without an amount or
+    a balance fits nothing.
+    """
+    ends = [*ledger.ACCOUNT_KEYS, "_from", "_to"]
+
+    def exact(value: Column) -> Column:
+        return value.cast("decimal(20,4)")
+
+    gaps = ledger.balance_gaps(cleansed).select(
+        *ledger.ACCOUNT_KEYS, exact(F.col("previous.balance")).alias("_from"), exact(F.col("running_balance") - F.col("amount")).alias("_to"),
+        F.col("previous.datetime").alias("_after"), F.col("datetime").alias("_before"))
+    # Gaps and rows are counted by their balances, so rows that fit many gaps are not paired with each.
+    gaps = gaps.groupBy(*ends).agg(F.count("*").alias("_gaps"), F.min("_after").alias("_after"), F.min("_before").alias("_before"))
+    undated = cleansed.where("datetime IS NULL").withColumns({"_from": exact(F.col("running_balance") - F.col("amount")), "_to": exact(F.col("running_balance"))})
+    rivals = undated.where("_from IS NOT NULL").groupBy(*ends).agg(F.count("*").alias("_rows"))
+    found = undated.join(gaps.join(rivals, ends), ends, "left")
+    alone = (F.col("_gaps") == 1) & (F.col("_rows") == 1)
+    return found.select(
+        "file_name", "line_no", *ledger.ACCOUNT_KEYS, "amount", "running_balance", F.coalesce("_gaps", F.lit(0)).cast("bigint").alias("gaps"),
+        F.when(alone, F.col("_after")).alias("earliest"), F.when(alone, F.col("_before")).alias("latest"))
+
+
 # --------------------------------------------------------------------------
 # Transfers between own accounts
 

@@ -1,4 +1,4 @@
-"""Reports over a record's past: statement periods never landed, pension growth by tax year, figures as once reported."""
+"""Reports over a record's past: statement periods never landed, pension growth by tax year, figures as once reported and revised."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from moneyloom.operators import ledger
 from moneyloom.operators import pensions as P
 from moneyloom.operators.timeseries import CASHFLOWS, PENSION_KEYS, SNAPSHOTS, Scan, bucketed_scan, collapse_events, interpolate
 from moneyloom.plans.bank import DAILY_CTE, cleansed_transactions
+from moneyloom.plans.layers import DEFAULT_ENVIRONMENT, PENSION_DOMAIN
 from moneyloom.plans.pensions import LANDING_CTE, PERFORMANCE_CTE, stored_worksheets
+from moneyloom.sources import layers as L
 from moneyloom.sources.layers import materialize
 from moneyloom.sources.tables import BALANCE_SHEET_ROWS, CASHFLOW_ROWS, STATEMENT_LINES, TRACKED_PLATFORMS, read_table
 
@@ -157,17 +159,22 @@ SELECT holder_id, platform, since::DATE AS year_start, {_cents('a')} AS opening_
   {_cents('z - a - i + o')} AS growth, {_cents('z')} AS closing_value FROM years"""
 
 
+def reported_worksheets(landings: DataFrame) -> DataFrame:
+    """The landing of each worksheet (``_used``) that the report of every version (``_report``) rests on: the newest up to it."""
+    holder = Window.partitionBy("holder_id").orderBy("sheet_version").rowsBetween(Window.unboundedPreceding, 0)
+    versions = landings.where("sheet_version is not null").groupBy("holder_id", "sheet_version").agg(*[
+        F.max(F.when(F.col("sheet") == s, F.col("sheet_version"))).alias(s) for s in (SNAPSHOTS, CASHFLOWS)])
+    used = F.array(*[F.struct(F.lit(s).alias("sheet"), F.max(s).over(holder).alias("_used")) for s in (SNAPSHOTS, CASHFLOWS)])
+    return versions.withColumn("_sheets", used).select("holder_id", F.col("sheet_version").alias("_report"), F.inline("_sheets"))
+
+
 def figures_by_landing(cleansed: DataFrame, landings: DataFrame) -> DataFrame:
     """Latest pension figures as every landing would have reported them, and how they changed from one to the next.
 
     ``landings`` lists ``sheet``, ``holder_id`` and ``sheet_version``.  A report
     uses each worksheet's newest landing up to its own version.
     """
-    holder = Window.partitionBy("holder_id").orderBy("sheet_version").rowsBetween(Window.unboundedPreceding, 0)
-    versions = landings.where("sheet_version is not null").groupBy("holder_id", "sheet_version").agg(*[
-        F.max(F.when(F.col("sheet") == s, F.col("sheet_version"))).alias(s) for s in (SNAPSHOTS, CASHFLOWS)])
-    used = F.array(*[F.struct(F.lit(s).alias("sheet"), F.max(s).over(holder).alias("_used")) for s in (SNAPSHOTS, CASHFLOWS)])
-    reports = versions.withColumn("_sheets", used).select("holder_id", F.col("sheet_version").alias("_report"), F.inline("_sheets"))
+    reports = reported_worksheets(landings)
     rows = cleansed.withColumnRenamed("sheet_version", "_used").join(reports, ["holder_id", "sheet", "_used"]).withColumnRenamed("_report", "sheet_version")
 
     keys = ["holder_id", "sheet_version", "platform"]
@@ -182,12 +189,17 @@ def figures_by_landing(cleansed: DataFrame, landings: DataFrame) -> DataFrame:
         change("cash_invested").alias("cash_change"), change("imputed_pension_value").alias("value_change"))
 
 
-def pension_figures_by_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the reported value of each pension and the cash invested were revised from landing to landing."""
+def _all_landings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cleansed rows of every landing of both worksheets, and the list of landings."""
     sheets = [read_table(spark, data_dir, t).withColumn("sheet", F.lit(s)) for t, s in ((BALANCE_SHEET_ROWS, SNAPSHOTS), (CASHFLOW_ROWS, CASHFLOWS))]
     rows = sheets[0].unionByName(sheets[1], allowMissingColumns=True)
     tracked = P.tracked_list(read_table(spark, data_dir, TRACKED_PLATFORMS))
-    return figures_by_landing(P.cleanse_worksheets(rows, tracked), rows.select("sheet", "holder_id", "sheet_version").distinct())
+    return P.cleanse_worksheets(rows, tracked), rows.select("sheet", "holder_id", "sheet_version").distinct()
+
+
+def pension_figures_by_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the reported value of each pension and the cash invested were revised from landing to landing."""
+    return figures_by_landing(*_all_landings(spark, data_dir))
 
 
 # The performance SQL over all reports at once: a report and its holder together take the holder's place.
@@ -208,3 +220,45 @@ l AS (SELECT holder_id.h AS holder_id, holder_id.s AS sheet_version, platform, t
   FROM performance QUALIFY row_number() OVER (PARTITION BY holder_id, platform ORDER BY timestamp DESC) = 1)
 SELECT *, {_cents('cash_invested - lag(cash_invested) OVER w')} AS cash_change, {_cents('imputed_pension_value - lag(imputed_pension_value) OVER w')} AS value_change
 FROM l WINDOW w AS (PARTITION BY holder_id, platform ORDER BY sheet_version)"""
+
+
+REVISED = ("cash_invested", "pension_value", "imputed_pension_value")
+
+
+def series_differences(before: DataFrame, newest: DataFrame) -> DataFrame:
+    """Events that only one of two stored performance series holds, or that both hold with other figures."""
+    keys = [*PENSION, "timestamp"]
+    old, new = (df.select(*keys, F.struct(*REVISED).alias(name)) for df, name in ((before, "_old"), (newest, "_new")))
+    both = old.join(new, keys, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return both.select(*keys, change.alias("change"), *[F.col(f"{side}.{c}").alias(f"{side[1:]}_{c}") for c in REVISED for side in ("_old", "_new")])
+
+
+def pension_series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest landing changed in each pension's performance series.
+
+    The series of each holder's last two reports are stored as two versions of
+    the staging layer, the older one first, and the stored versions compared.
+    """
+    cleansed, landings = _all_landings(spark, data_dir)
+    reports = reported_worksheets(landings)
+    age = Window.partitionBy("holder_id").orderBy(F.desc("_report"))
+    reports = materialize(reports.withColumn("_age", F.dense_rank().over(age)).where("_age <= 2"), "last-reports")
+    # A holder's first report has nothing to be compared with.
+    revised = reports.where("_age = 2").select("holder_id").distinct()
+    rows = cleansed.withColumnRenamed("sheet_version", "_used").join(reports.join(revised, "holder_id", "left_semi"), ["holder_id", "sheet", "_used"])
+    rows = materialize(rows.withColumnRenamed("_report", "sheet_version"), "reported-worksheets")
+    dataset = L.dataset_path(L.fresh_run_dir(spark, "series-revisions"), DEFAULT_ENVIRONMENT, PENSION_DOMAIN, "staging", "performance")
+    stored = [L.write_version(P.performance_series(rows.where(F.col("_age") == n)), dataset) for n in (2, 1)]
+    return series_differences(*[spark.read.parquet(path) for path in stored])
+
+
+_REVISED_SQL = ", ".join(f"o.{c} AS old_{c}, n.{c} AS new_{c}" for c in REVISED)
+SERIES_REVISIONS_SQL = f"""WITH {PERFORMANCE_CTE.replace(LANDING_CTE, _REPORT_LANDINGS)},
+ages AS (SELECT holder_id, sheet_version, row_number() OVER (PARTITION BY holder_id ORDER BY sheet_version DESC) AS age FROM reports),
+s AS (SELECT a.holder_id AS holder, a.age, p.* FROM performance p JOIN ages a ON p.holder_id.h = a.holder_id AND p.holder_id.s = a.sheet_version
+  WHERE a.holder_id IN (SELECT holder_id FROM ages WHERE age = 2))
+SELECT coalesce(o.holder, n.holder) AS holder_id, coalesce(o.platform, n.platform) AS platform, coalesce(o.timestamp, n.timestamp) AS timestamp,
+  CASE WHEN o.holder IS NULL THEN 'added' WHEN n.holder IS NULL THEN 'removed' ELSE 'changed' END AS change, {_REVISED_SQL}
+FROM (SELECT * FROM s WHERE age = 2) o FULL JOIN (SELECT * FROM s WHERE age = 1) n ON o.holder = n.holder AND o.platform = n.platform AND o.timestamp = n.timestamp
+WHERE o.holder IS NULL OR n.holder IS NULL OR {" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in REVISED)}"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneyloom.functions.categories import categorize
-from moneyloom.operators import approx, ledger, models
+from moneyloom.operators import approx, ledger, models, shifts
 from moneyloom.operators import pensions as P
 from moneyloom.operators import timeseries as T
 from moneyloom.plans import pensions as pension_plans
@@ -42,6 +42,11 @@ def period_activity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.activity_by_span(L.read_latest(spark, dataset), ACCOUNT_KEYS)
 
 
+def balance_and_spending_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting changes in the level of each account's weekly balance and spending."""
+    return shifts.lasting_shifts(ledger.daily_balances(ledger.cleanse_statement(_lines(spark, data_dir))), ACCOUNT_KEYS)
+
+
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card merchants holding a large share of distinct card lines, with counts."""
     lines = _lines(spark, data_dir).select("file_name", "line_no", "merchant", "description")

@@ -75,7 +75,9 @@ CASES = [
     (history.statement_coverage_gaps, history.COVERAGE_GAPS_SQL),
     (history.pension_tax_year_summary, history.TAX_YEAR_SQL),
     (history.pension_figures_by_landing, history.FIGURES_BY_LANDING_SQL),
+    (history.pension_series_revisions, history.SERIES_REVISIONS_SQL),
     (reconciliation.ledger_with_true_repeats, reconciliation.TRUE_REPEATS_SQL),
+    (reconciliation.undated_transaction_placement, reconciliation.UNDATED_PLACEMENT_SQL),
 ]
 
 
