@@ -8,12 +8,16 @@ frequent; all rare words form one class, which also holds a share for words
 never seen.  Within a class the only feature is the word itself, for which the
 best weights are known: its share of the class's count.
 
+Words never seen share what is set aside for them by their spelling: a chain over
+bytes, counted in all training texts, gives every string its own probability.
+
 Counts of frequent words are broadcast, up to a fixed number of words.  Counts
 of rare words, whose number grows with the corpus, are joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -40,6 +44,30 @@ RATE, CAUTION = 0.5, 30.0
 LESSON, STEP = 1 << 12, 1 << 15
 DISCOUNT = 0.75
 _END = np.uint64(0x5EED0F7E47)
+#: Bytes of lower-cased texts, with all white space as one symbol.
+_LETTERS = np.array([32 if c == 32 or 9 <= c <= 13 else c | 0x20 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
+
+
+def _spelled(texts: list[str | None]) -> np.ndarray:
+    """Letters of the texts, one after the other, with white space around each."""
+    return _LETTERS[np.frombuffer(f" {' '.join(t or '' for t in texts)} ".encode("utf-8", "replace"), np.uint8)]
+
+
+def letter_pairs(texts: list[str | None]) -> np.ndarray:
+    """How often each letter follows each other within words, white space before and after them included."""
+    letters = _spelled(texts).astype(np.int64)
+    pairs = np.bincount(letters[:-1] * 256 + letters[1:], minlength=1 << 16)
+    pairs[32 * 257] = 0
+    return pairs
+
+
+def spelling_scores(texts: list[str | None], table: np.ndarray) -> np.ndarray:
+    """Log probability (base 10) of the spelling of every word of the texts in order."""
+    letters = _spelled(texts)
+    steps = np.concatenate([[0.0], np.cumsum(table[letters[:-1].astype(np.int64) * 256 + letters[1:]])])
+    gap = letters == 32
+    start, end = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:]) + 1
+    return steps[end] - steps[start]
 
 
 @dataclass
@@ -52,6 +80,7 @@ class ClassModel:
     tokens: int
     types: int
     weights: np.ndarray  # one row for each hashed feature, the last one for the class alone
+    pairs: np.ndarray  # counts of neighbouring letters
 
     def __post_init__(self) -> None:
         size = len(self.words)
@@ -74,6 +103,15 @@ class ClassModel:
         self.weights[-1] = np.log((self.class_counts + 0.5) / (self.class_counts + 0.5).sum())
         return self
 
+    def spelling(self) -> np.ndarray:
+        """Log probability (base 10) of each letter after each other; pairs never seen keep a little."""
+        counts = self.pairs.reshape(256, 256) + 0.01
+        counts[32, 32] = 0.0
+        with np.errstate(divide="ignore"):
+            table = np.log10(counts / counts.sum(axis=1, keepdims=True))
+        table[32, 32] = 0.0
+        return table.ravel()
+
     def places(self, words: np.ndarray) -> np.ndarray:
         """Place of each word among the frequent ones; one past the last for others."""
         size = len(self.words)
@@ -173,7 +211,7 @@ def fit_classes(docs: DataFrame, counts: DataFrame) -> ClassModel:
     rank = np.empty(len(n), np.int64)
     rank[order] = np.arange(len(n))
     order = np.argsort(words)
-    model = ClassModel(words[order], n[order], rank[order], int(sums.n), int(sums.v), np.zeros((ROWS + 1, CLASSES), np.float32)).start()
+    model = ClassModel(words[order], n[order], rank[order], int(sums.n), int(sums.v), np.zeros((ROWS + 1, CLASSES), np.float32), np.zeros(1 << 16)).start()
     part = F.pmod(F.xxhash64(F.lit(29), "text"), F.lit(PASSES))
     for number in range(PASSES):
         model = _trained(docs.where(F.coalesce(part, F.lit(0)) == number), model)
@@ -187,12 +225,13 @@ def _trained(docs: DataFrame, model: ClassModel) -> ClassModel:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(shared.value, weights=shared.value.weights.copy())
-        seen = np.zeros(ROWS + 1, np.float32)
-        for _, words, starts in _token_batches(batches, LESSON):
+        seen, pairs = np.zeros(ROWS + 1, np.float32), np.zeros(1 << 16)
+        for batch, words, starts in _token_batches(batches, LESSON):
             own.learn(own.places(words), starts, seen)
+            pairs += letter_pairs(batch.column("text").to_pylist())
         change = np.hstack([(own.weights - shared.value.weights) * seen[:, None], seen[:, None]])[:-1]
         if seen.any():
-            yield pieces({k: change[k * size : (k + 1) * size] for k in range(PIECES)})
+            yield pieces({k: change[k * size : (k + 1) * size] for k in range(PIECES)} | {PIECES: pairs})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -208,11 +247,14 @@ def _trained(docs: DataFrame, model: ClassModel) -> ClassModel:
 
     schema = "piece int, change binary"
     summed = docs.select("text").mapInArrow(learn, schema).repartition(PIECES, "piece").mapInArrow(add, schema).collect()
-    weights = model.weights.copy()
+    weights, letters = model.weights.copy(), model.pairs
     for piece, data in summed:
+        if piece == PIECES:
+            letters = letters + np.frombuffer(data, np.float32)
+            continue
         change = np.frombuffer(data, np.float32).reshape(size, CLASSES + 1)
         weights[piece * size : (piece + 1) * size] += change[:, :-1] / np.maximum(change[:, -1:], 1)
-    return replace(model, weights=weights)
+    return replace(model, weights=weights, pairs=letters)
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
@@ -227,8 +269,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFr
         own = shared.value
         base = np.append(np.log10(own.counts + 0.5), 0.0)
         inner = np.append(np.log(own.counts / own.class_counts[own.classes[:-1]]), -np.log(own.class_counts[-1]))
+        table = own.spelling()
         for batch, words, starts in _token_batches(batches, STEP):
             places = own.places(words)
+            spelling = np.zeros(len(words))
+            spelling[np.delete(np.arange(len(words)), np.append(starts[1:], len(words)) - 1)] = spelling_scores(batch.column("text").to_pylist(), table)
             chosen = np.empty(len(words))
             features = own.features(places, starts)
             for at in range(0, len(words), STEP):
@@ -243,23 +288,24 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFr
                 batch.column("doc_id"), pa.array(n), pa.array(n - n_rare), pa.array(np.add.reduceat(base[places], starts)),
                 pa.array(np.add.reduceat(chosen + inner[places], starts) / np.log(10)),
                 pa.ListArray.from_arrays(pa.array(edges), pa.array(words[rare].view(np.int64))),
-            ], names=["doc_id", "n_tokens", "_known", "_base", "_score", "_rare"])
+                pa.ListArray.from_arrays(pa.array(edges), pa.array(spelling[rare].astype(np.float32))),
+            ], names=["doc_id", "n_tokens", "_known", "_base", "_score", "_rare", "_spelling"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, _known long, _base double, _score double, _rare array<long>"
+    schema = f"doc_id {kind}, n_tokens long, _known long, _base double, _score double, _rare array<long>, _spelling array<float>"
     scored = T.stored(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("_row", F.monotonically_increasing_id()), "text-scores")
 
-    rare = scored.select("_row", F.explode("_rare").alias("word")).join(counts, "word", "left")
-    unseen = float(DISCOUNT * model.rare_types + 1)
+    rare = scored.select("_row", F.inline(F.arrays_zip(F.col("_rare").alias("word"), F.col("_spelling").alias("spelling")))).join(counts, "word", "left")
+    unseen = F.lit(math.log10(DISCOUNT * model.rare_types + 1)) + F.col("spelling")
     rare = rare.groupBy("_row").agg(
         F.count("n").alias("_more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_more_base"),
-        F.sum(F.log10(F.coalesce(F.col("n") - DISCOUNT, F.lit(unseen)))).alias("_more_score"))
+        F.sum(F.coalesce(F.log10(F.col("n") - DISCOUNT), unseen)).alias("_more_score"))
     norm = float(np.log10(model.tokens + 0.5 * (model.types + 1)))
 
     def total(own: str, more: str) -> Column:
         return F.col(own) + F.coalesce(more, F.lit(0))
 
-    return scored.drop("_rare").join(rare, "_row", "left").select(
+    return scored.drop("_rare", "_spelling").join(rare, "_row", "left").select(
         "doc_id", "n_tokens", total("_known", "_more_known").alias("n_known"),
         (total("_base", "_more_base") - F.col("n_tokens") * norm).alias("base_score"), total("_score", "_more_score").alias("score"))
 

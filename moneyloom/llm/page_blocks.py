@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -15,6 +16,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown as text.
 SILENT_TAGS = frozenset("head title script style noscript template svg iframe object".split())
+#: Elements that may stand in a page's head.  Any other one ends it, as its end tag may be left out.
+HEAD_TAGS = frozenset("base head html link meta noscript script style template title".split())
 #: An open element of the second kind ends where one of the first begins.
 _CLOSES = {t: frozenset(["p"]) for t in BLOCK_TAGS} | {
     "li": frozenset(["li", "p"]), "td": frozenset(["td", "th", "p"]), "th": frozenset(["td", "th", "p"]),
@@ -42,8 +45,19 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, list[str], str | None]] = []
         self.pieces: list[str] = []
         self.linked = self.silent = 0
+        # Counts of the open elements and of what they tell about a block, so that deep nesting costs nothing extra.
+        self.tags: Counter[str] = Counter()
+        self.around: Counter[str] = Counter()
+        self.lines: list[str] = []
+        self.marks: list[str] = []
+
+    def end_head(self) -> None:
+        if self.tags["head"]:
+            self.leave(next(k for k, (t, _, _) in enumerate(self.open) if t == "head"))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in BLOCK_TAGS:
             self.cut()
             ends = _CLOSES.get(tag, ())
@@ -65,37 +79,55 @@ class _Blocks(HTMLParser):
                 mark = value
         self.open.append((tag, names, mark))
         self.silent += tag in SILENT_TAGS
+        self.tags[tag] += 1
+        self.around.update(self.tells(tag, names))
+        if tag in BLOCK_TAGS:
+            self.lines.append(tag)
+        if mark:
+            self.marks.append(mark)
+
+    @staticmethod
+    def tells(tag: str, names: list[str]) -> list[str]:
+        return [*([f"in:{tag}"] if tag in BLOCK_TAGS and tag != "body" and tag != "html" else []), *(f"name:{n}" for n in names)]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.cut()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self.leave(k)
-                break
+        if self.tags[tag]:
+            self.leave(next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag))
 
     def leave(self, k: int) -> None:
-        self.silent -= sum(t in SILENT_TAGS for t, _, _ in self.open[k:])
+        for tag, names, mark in self.open[k:]:
+            self.silent -= tag in SILENT_TAGS
+            self.tags[tag] -= 1
+            for told in self.tells(tag, names):
+                self.around[told] -= 1
+                if not self.around[told]:
+                    del self.around[told]
+            if tag in BLOCK_TAGS:
+                self.lines.pop()
+            if mark:
+                self.marks.pop()
         del self.open[k:]
 
     def handle_data(self, data: str) -> None:
+        if self.silent and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.silent:
             self.pieces.append(data)
-            if any(t == "a" for t, _, _ in self.open):
+            if self.tags["a"]:
                 self.linked += len(data)
 
     def cut(self) -> None:
         text = " ".join("".join(self.pieces).split()) if self.pieces else ""
         if text:
-            marks = [m for _, _, m in self.open if m]
-            self.blocks.append(Block(text, self.describe(text), marks[-1] if marks else None))
+            self.blocks.append(Block(text, self.describe(text), self.marks[-1] if self.marks else None))
         self.pieces, self.linked = [], 0
 
     def describe(self, text: str) -> list[str]:
         """Features: enclosing elements and their names, length, links, and how the text ends."""
-        tags = [t for t, _, _ in self.open if t in BLOCK_TAGS]
-        found = {f"in:{t}" for t in tags if t not in ("html", "body")} | {f"name:{n}" for _, names, _ in self.open for n in names}
-        found.add(f"own:{tags[-1] if tags else ''}")
+        found = set(self.around)
+        found.add(f"own:{self.lines[-1] if self.lines else ''}")
         size = len(text)
         found.add(f"length:{min(size.bit_length(), 10)}")
         found.add(f"linked:{min(3, 4 * self.linked // size)}")

@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from moneyloom.llm import likelihood, main_text, token_files, vector_search, web_archive
@@ -220,3 +221,59 @@ def test_pipeline_stages_pass_on_whole_documents(spark, odd_dir):
     assert sharded.columns == [*docs.columns, "shard", "slot"]
     assert 0 < sharded.select("doc_id").distinct().count() < docs.count()
     assert sharded.select(*docs.columns).distinct().join(docs.distinct(), docs.columns, "left_semi").count() > 0
+
+
+def test_made_up_strings_score_below_real_rare_words(spark):
+    draw = random.Random(12)
+    parts = ["ber", "lin", "ta", "mo", "ren", "sul", "ka", "vid", "on", "est"]
+
+    def word() -> str:
+        return "".join(draw.choices(parts, k=draw.randint(2, 4)))
+
+    docs = [(k, " ".join(word() for _ in range(40))) for k in range(600)]
+    training = spark.createDataFrame(docs, "doc_id long, text string")
+    counts = likelihood.word_counts(training)
+    model = likelihood.fit_classes(training, counts)
+    seen = {w for _, t in docs for w in t.split()}
+    once = [w for w, n in Counter(w for _, t in docs for w in t.split()).items() if n == 1][:20]
+    unseen = [w for w in (word() for _ in range(9000)) if w not in seen][:20]
+    noise = ["".join(draw.choices("qwxzjkpvbg", k=9)) for _ in range(20)]
+    texts = [(1, " ".join(once)), (2, " ".join(unseen)), (3, " ".join(noise)), (4, " ".join(noise) + " \t"), (5, None)]
+    score = {r.doc_id: r.score for r in likelihood.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), counts, model).collect()}
+    assert len(once) == len(unseen) == 20
+    assert score[5] > score[1] > score[2] > score[3] + 20 and score[3] == pytest.approx(score[4])
+
+
+def test_spelling_gives_each_string_its_share():
+    texts = ["Ab ba", None, "", "a\tÉ  b"]
+    pairs = likelihood.letter_pairs(texts)
+    assert pairs.sum() == 3 + 3 + 2 + 3 + 2 and pairs[32 * 256 + ord("a")] == 2 and pairs[32 * 257] == 0
+    model = likelihood.ClassModel(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64)), 0, 0, np.zeros((likelihood.ROWS + 1, likelihood.CLASSES)), pairs)
+    table = model.spelling()
+    assert np.allclose((10 ** table.reshape(256, 256)).sum(axis=1)[[33, 97, 200]], 1)
+    scores = likelihood.spelling_scores(texts, table)
+    assert len(scores) == 5 and scores[0] == pytest.approx(table[32 * 256 + 97] + table[97 * 256 + 98] + table[98 * 256 + 32])
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><article><h1>Head</h1><p>Some text.</p></article>", "<title>T</title><meta x=y><style>p {}</style><p>Head<p>Some text.",
+    "<head><title>T</title></head><body><p>Head</p><p>Some text.</p></body>",
+])
+def test_head_ends_with_the_first_visible_element(page):
+    assert [b.text for b in page_blocks(page)] == ["Head", "Some text."]
+
+
+def test_deeply_nested_page_is_read_in_order():
+    blocks = page_blocks("".join(f"<div class=c{k % 9}>t{k} " for k in range(50_000)) + "</div>" * 60_000)
+    assert len(blocks) == 50_000 and blocks[-1].text == "t49999"
+
+
+def test_pipeline_stages_pass_other_columns_through(spark, sf0001):
+    """Columns named like those that stages make for themselves come out as they went in."""
+    names = ["size", "_key", "_before", "_rank", "_row", "_copy", "_part", "Slot x"]
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "text", "lang", "source", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, sf0001)
+        assert rows.columns == docs.columns + (["shard", "slot"] if name == "shards" else [])
+        found = rows.select("doc_id", *[f"`{n}`" for n in names]).collect()
+        assert found and all(r[n] == f"{n}{r.doc_id}" for r in found for n in names)
