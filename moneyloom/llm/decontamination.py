@@ -20,7 +20,7 @@ from moneyloom.sources.tables import read_table
 
 #: However words are changed in an item of up to 20 words, one of these fits if enough stay equal to count as leaked.
 SEEDS = ("1111", "11011", "100111", "1010101")
-#: Items of fewer words are not searched for.
+#: Items of fewer words must stand in a document as they are.
 LEAST_WORDS = 8
 #: Benchmark windows that are broadcast at once (about 32 bytes each); a larger benchmark is searched in several blocks.
 BROADCAST_WINDOWS = 400_000
@@ -67,9 +67,29 @@ def _equal_in_stretch(words: Column, wanted: Column, first: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(wanted) - 1), start, step, lambda state: state["found"])
 
 
+def _runs(words: Column, size: int) -> Column:
+    """Hash of every run of ``size`` words, in order; empty where there are fewer."""
+    return _windows(words, "1" * size, -size)
+
+
+def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold all words of a short item in a row; ``docs`` and ``items`` have ``_words``."""
+    sizes = [r.size for r in items.select(F.size("_words").alias("size")).distinct().collect()]
+    if not sizes:
+        return docs.sparkSession.createDataFrame([], docs.select("_doc", "doc_id").schema).crossJoin(items.select("item_id").limit(0)).selectExpr(
+            "_doc", "doc_id", "item_id", "0 AS matched_words", "0 AS item_words", "0 AS first_word")
+    wanted = reduce(DataFrame.union, [items.where(F.size("_words") == n).select("item_id", F.lit(n).alias("item_words"), _runs(F.col("_words"), n)[0].alias("_hash")) for n in sizes])
+    runs = docs.select("_doc", "doc_id", F.explode(F.array(*[_runs(F.col("_words"), n) for n in sizes])).alias("_hashes"))
+    runs = runs.select("_doc", "doc_id", F.posexplode("_hashes").alias("first_word", "_hash"))
+    # One row for each different run of a document, so a phrase that it repeats is matched once.
+    runs = runs.groupBy("_doc", "doc_id", "_hash").agg(F.min("first_word").alias("first_word"))
+    return runs.join(T.stored(wanted, "short-items"), "_hash").select("_doc", "doc_id", "item_id", F.col("item_words").alias("matched_words"), "item_words", "first_word")
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of :func:`benchmark_overlaps` with ``_doc``, the hash of the document's id and text."""
-    items = T.stored(benchmark.select("item_id", F.xxhash64("item_id", "text").alias("_item"), _words("text").alias("_words")).distinct().where(F.size("_words") >= LEAST_WORDS), "benchmark-words")
+    every = T.stored(benchmark.select("item_id", F.xxhash64("item_id", "text").alias("_item"), _words("text").alias("_words")).distinct().where(F.size("_words") > 0), "benchmark-words")
+    items = every.where(F.size("_words") >= LEAST_WORDS)
     seeds = T.stored(_seeded(items, "_item").withColumnRenamed("_at", "_from"), "benchmark-windows")
     blocks = max(1, -(-seeds.count() // BROADCAST_WINDOWS))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_doc"), _words("text").alias("_words"))
@@ -85,7 +105,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = aligned.select("_doc", "doc_id", "item_id", F.size("_wanted").alias("item_words"), same.alias("_same"), "first_word")
     best = aligned.groupBy("_doc", "doc_id", "item_id", "item_words").agg(F.max(F.struct("_same", (-F.col("first_word")).alias("_back"))).alias("_best"))
     found = best.select("_doc", "doc_id", "item_id", F.col("_best._same").alias("matched_words"), "item_words", (-F.col("_best._back")).alias("first_word"))
-    return found.where(F.col("matched_words") >= F.least(F.lit(LEAKED_WORDS), F.ceil(F.col("item_words") * LEAKED_SHARE)))
+    found = found.where(F.col("matched_words") >= F.least(F.lit(LEAKED_WORDS), F.ceil(F.col("item_words") * LEAKED_SHARE)))
+    return found.unionByName(_whole_items(rows, every.where(F.size("_words") < LEAST_WORDS))).distinct()
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -94,10 +115,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: ``doc_id``, ``item_id``, ``matched_words``, ``item_words`` and
     ``first_word``, the place in the document where the item would begin (below
     0 if its start is missing).  Of several alignments the one whose best
-    stretch has most equal words is given, the earliest among equals.  Null and empty texts overlap
-    with nothing, nor do items of fewer than ``LEAST_WORDS`` words, which ordinary
-    phrases would match.  Repeated rows give one row; rows
-    that share an id, or have none, but differ in text are documents of their own.
+    stretch has most equal words is given, the earliest among equals.  Items of
+    fewer than ``LEAST_WORDS`` words are found only where all their words stand in
+    a row.  Null and empty texts overlap with nothing.  Texts of any length are
+    searched whole.  Repeated rows give one row; rows that share an id, or have
+    none, but differ in text are documents of their own.
     """
     return _overlaps(docs, benchmark).drop("_doc")
 

@@ -116,10 +116,15 @@ def held_out() -> F.Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> NeighbourModel | None:
-    """Learn from up to ``sample`` labelled documents that are not held out; None if there are none."""
+    """Learn from up to ``sample`` labelled documents that are not held out; None if there are none.
+
+    Labels without a document don't count.  Of several texts or labels under one
+    id, the first text in order and the higher label are learned from.
+    """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = known.where(~held_out()).orderBy(F.xxhash64(F.lit(3), "doc_id")).limit(sample)
-    rows = docs.select("doc_id", "text").join(T.stored(known, "quality-labels"), "doc_id").dropDuplicates(["doc_id"])
+    known = known.where(~held_out()).join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64(F.lit(3), "doc_id")).limit(sample)
+    rows = docs.select("doc_id", "text").join(T.stored(known, "quality-labels"), "doc_id")
+    rows = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("quality").alias("quality"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

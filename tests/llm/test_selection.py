@@ -146,20 +146,20 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_benchmark_passages_are_found_despite_changed_words(spark):
     draw = random.Random(8)
-    items = [(k, _text(draw, 30)) for k in range(20)] + [(90, "too short to tell"), (91, None), (92, "")]
+    items = [(k, _text(draw, 30)) for k in range(20)] + [(90, "short but whole"), (91, None), (92, "")]
     changed = items[4][1].split()
     changed[7] = changed[15] = changed[24] = "other"
     docs = [
         (1, _text(draw, 80) + " " + items[3][1].upper().replace(" ", ",  ") + " " + _text(draw, 50)), (2, " ".join(changed)),
-        (3, items[5][1] + " " + items[6][1]), (4, _text(draw, 500)), (5, " ".join(items[7][1].split()[:9])), (6, None), (7, ""), (8, "too short to tell"),
+        (3, items[5][1] + " " + items[6][1]), (4, _text(draw, 500)), (5, " ".join(items[7][1].split()[:9])), (6, None), (7, ""), (8, "Short, but whole"),
         (9, _text(draw, 40_000) + " " + items[8][1]), (3, items[5][1] + " " + items[6][1]),
     ]
     frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.benchmark_overlaps(*frames).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 3), (2, 4), (3, 5), (3, 6), (9, 8)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 3), (2, 4), (3, 5), (3, 6), (8, 90), (9, 8)]
     assert {r.doc_id: (r.matched_words, r.first_word) for r in found if r.doc_id < 3} == {1: (30, 80), 2: (27, 0)}
     clean = decontamination.without_benchmark(*frames)
-    assert sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 7, 8]
+    assert sorted(r.doc_id for r in clean.collect()) == [4, 5, 6, 7]
 
 
 @pytest.mark.parametrize("size", range(8, 21))
@@ -182,6 +182,25 @@ def test_benchmark_passages_with_evenly_changed_words_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found.collect()) == [(2, 2, 30), (3, 3, 39), (4, 4, 44), (5, 5, 47), (6, 6, 49)]
 
 
+def test_short_items_are_found_whole(spark):
+    draw = random.Random(21)
+    texts = [_text(draw, 40).split() for _ in range(60)]
+    items = [(k, " ".join(texts[k][5 : 5 + k % 9 + 1]).upper()) for k in range(30)] + [(40, "..."), (41, None), (42, "zz zz")]
+    texts[50] = "zz a zz b".split()
+    texts[51] = "b zz, ZZ zz".split()
+    docs = [(k, " ".join(t)) for k, t in enumerate(texts)] + [(99, None)]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    want = {(k, k, k % 9 + 1, 5) for k in range(30)} | {(51, 42, 2, 1)}
+    assert {(r.doc_id, r.item_id, r.matched_words, r.first_word) for r in found.collect()} == want
+
+
+def test_labels_without_documents_leave_all_others_usable(spark):
+    docs = spark.createDataFrame([(k, ("good text. " if k % 2 else "BAD!! ") * 9) for k in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(20_000)], "doc_id long, quality int")
+    model = quality.fit_quality(docs, labels, sample=150)
+    assert len(model.labels) == 150
+
+
 def test_clean_documents_stay_beside_leaked_ones_with_the_same_id_or_none(spark):
     draw = random.Random(15)
     item, *clean = (_text(draw, 30) for _ in range(4))
