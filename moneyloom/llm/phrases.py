@@ -29,7 +29,7 @@ from moneyloom.sources.tables import read_table
 #: occurrences inside one longer phrase from which on only the longer one counts.
 LEAST_COUNT, MOST_PHRASES, COVERED = 10, 2_000, 50
 #: Bytes of text in one automaton.
-SHARD = 1 << 24
+SHARD = 1 << 22
 #: A first word with more than this part of all words has its states dealt out by ranges of the second word.
 #: No more words than this number can be so frequent.
 HOT_PARTS = 1 << 14
