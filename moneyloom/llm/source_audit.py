@@ -25,7 +25,7 @@ from moneyloom.sources.tables import read_table
 #: Documents of a language that must hold a term, and terms reported for each source.
 LEAST_DOCUMENTS, MOST_TERMS = 3, 200
 #: Bytes of text sorted at once.
-SLICE = 1 << 24
+SLICE = 1 << 23
 #: Steps of eight bytes by which pointers are sorted; the few terms still equal then are compared whole.
 STEPS = 8
 
