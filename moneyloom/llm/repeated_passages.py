@@ -183,7 +183,9 @@ def repeated_factors(texts: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     pending = placed.where("not _whole").groupBy("_row").agg(F.collect_set(F.struct("first", "windows")).alias("_open"))
     windows = texts.join(pending, "_row").select("_doc", "_row", "text", "_open")
     windows = T.stored(windows.mapInArrow(_window_rows(least), "_doc long, _row long, window long, first int"), "boundary-windows")
-    earliest = windows.groupBy("window").agg(F.min("_doc").alias("_first_doc"), F.max("_doc").alias("_last_doc")).where("_first_doc < _last_doc")
+    earliest = windows.groupBy("window").agg(F.min("_doc").alias("_first_doc"), F.max("_doc").alias("_last_doc"))
+    # Stored, so that Spark can split the other side of the join where very many phrases hold one window.
+    earliest = T.stored(earliest.where("_first_doc < _last_doc").drop("_last_doc"), "earliest-windows")
     partial = windows.join(earliest, "window").where("_doc > _first_doc").select("_row", "first", F.lit(1).alias("windows"))
     return placed.where("_whole").select("_row", "first", "windows").union(partial)
 
