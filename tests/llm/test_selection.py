@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moneyloom.llm import decontamination, mixing, near_duplicates, quality, sharding
 from moneyloom.llm.components import connected_components
@@ -228,6 +229,55 @@ def test_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k in range(12)]
 
 
+def _leaks_by_hand(docs: list[tuple], items: list[tuple]) -> set[tuple]:
+    """Every place of every item in every document, compared word by word."""
+    found = set()
+    for doc_id, text in docs:
+        words = text.split()
+        for item_id, item in items:
+            wanted, best = item.split(), 0
+            for first in range(-len(wanted) + 1, len(words)):
+                score = same = high = kept = 0
+                for k, word in enumerate(wanted):
+                    equal = 0 <= first + k < len(words) and words[first + k] == word
+                    score = max(0, score + (decontamination.EQUAL_WEIGHT if equal else -1))
+                    same = same + equal if score else 0
+                    if score > high:
+                        high, kept = score, same
+                best = max(best, kept)
+            if best >= min(decontamination.LEAKED_WORDS, -(-4 * len(wanted) // 5)):
+                found.add((doc_id, item_id, best))
+    return found
+
+
+@pytest.mark.parametrize("common", [0, 3, 10_000])
+def test_benchmark_search_equals_comparing_everything(spark, monkeypatch, common):
+    monkeypatch.setattr(decontamination, "COMMON_WINDOWS", common)
+    draw = random.Random(31)
+    phrase = "which of the following statements is true"
+    items = [(k, " ".join([*phrase.split()[: draw.randint(0, 7)], *_text(draw, draw.randint(8, 13)).split()])) for k in range(30)]
+    docs = []
+    for k in range(60):
+        words = draw.choice(items)[1].split()
+        for place in draw.sample(range(len(words)), draw.randint(0, 4)):
+            words[place] = "other"
+        docs.append((k, " ".join([_text(draw, draw.randint(1, 9)), *words, phrase, _text(draw, 5)])))
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    wanted = _leaks_by_hand(docs, items)
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in found.collect()} == wanted and 20 < len(wanted) < 70
+
+
+def test_a_phrase_that_many_items_share_does_not_pair_them_with_every_document(spark):
+    draw = random.Random(32)
+    phrase = "which of the following statements is true about"
+    items = [(k, f"{phrase} {_text(draw, 12)}") for k in range(300)]
+    docs = [(k, f"{_text(draw, 20)} {phrase} {_text(draw, 20)}") for k in range(300)] + [(900, items[7][1])]
+    rows = spark.createDataFrame(docs, "doc_id long, text string").withColumn("_doc", F.col("doc_id"))
+    wanted = spark.createDataFrame(items, "_item long, text string").select("_item", decontamination._words("text").alias("_words"))
+    places, _ = decontamination._alignments(rows, wanted)
+    assert places.count() < 300 and places.where("_doc = 900 and _item = 7 and first_word = 0").count() == 1
+
+
 def test_quality_is_learned_from_labels(spark):
     draw = random.Random(4)
     docs, labels = [], []
