@@ -13,6 +13,7 @@ from moneyloom.plans.bank import DAILY_CTE, cleansed_transactions
 from moneyloom.plans.layers import DEFAULT_ENVIRONMENT, PENSION_DOMAIN
 from moneyloom.plans.pensions import LANDING_CTE, PERFORMANCE_CTE, stored_worksheets
 from moneyloom.sources import layers as L
+from moneyloom.sources.differences import differing_ranges, ranges_for, write_ranges
 from moneyloom.sources.layers import materialize
 from moneyloom.sources.tables import BALANCE_SHEET_ROWS, CASHFLOW_ROWS, STATEMENT_LINES, TRACKED_PLATFORMS, read_table
 
@@ -48,9 +49,11 @@ def statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = gaps.withColumn("_end", F.explode(F.array(F.struct(F.col("gap_start").alias("date"), F.lit(0).alias("_order")), F.struct(F.col("gap_end").alias("date"), F.lit(2).alias("_order")))))
     timeline = days.unionByName(ends.select(*ACCOUNT, "gap_start", "gap_end", "_end.*"), allowMissingColumns=True)
     ordered = Window.partitionBy(*ACCOUNT).orderBy("date", "_order")
-    before, after = ordered.rowsBetween(Window.unboundedPreceding, 0), ordered.rowsBetween(0, Window.unboundedFollowing)
+    before = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    # The next balance is the last one met in reverse order: a running frame, where a look ahead would start anew for each row.
+    after = Window.partitionBy(*ACCOUNT).orderBy(F.desc("date"), F.desc("_order")).rowsBetween(Window.unboundedPreceding, 0)
     met = timeline.withColumns({
-        "_before": F.last("_close", ignorenulls=True).over(before), "_after": F.first("_open", ignorenulls=True).over(after),
+        "_before": F.last("_close", ignorenulls=True).over(before), "_after": F.last("_open", ignorenulls=True).over(after),
         "_sum": F.coalesce(F.sum("_amount").over(before), F.lit(0)),
     }).where("gap_start is not null")
 
@@ -238,7 +241,8 @@ def pension_series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest landing changed in each pension's performance series.
 
     The series of each holder's last two reports are stored as two versions of
-    the staging layer, the older one first, and the stored versions compared.
+    the staging layer, the older one first.  Only ranges of pensions whose
+    fingerprints differ are read again and compared row by row.
     """
     cleansed, landings = _all_landings(spark, data_dir)
     reports = reported_worksheets(landings)
@@ -249,8 +253,10 @@ def pension_series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cleansed.withColumnRenamed("sheet_version", "_used").join(reports.join(revised, "holder_id", "left_semi"), ["holder_id", "sheet", "_used"])
     rows = materialize(rows.withColumnRenamed("_report", "sheet_version"), "reported-worksheets")
     dataset = L.dataset_path(L.fresh_run_dir(spark, "series-revisions"), DEFAULT_ENVIRONMENT, PENSION_DOMAIN, "staging", "performance")
-    stored = [L.write_version(P.performance_series(rows.where(F.col("_age") == n)), dataset) for n in (2, 1)]
-    return series_differences(*[spark.read.parquet(path) for path in stored])
+    series = [P.performance_series(rows.where(F.col("_age") == n)) for n in (2, 1)]
+    ranges = ranges_for(rows.count())
+    stored = [write_ranges(df, dataset, PENSION, ranges) for df in series]
+    return series_differences(*differing_ranges(spark, *stored, series[0].schema))
 
 
 _REVISED_SQL = ", ".join(f"o.{c} AS old_{c}, n.{c} AS new_{c}" for c in REVISED)
