@@ -1,9 +1,10 @@
 """Write web pages as WARC archives and assemble captures from archives.
 
 A capture is a transaction of three records: the request, the response (or a
-revisit that points to an equal response) and metadata.  Request and metadata
-name the response's record in ``WARC-Concurrent-To``; reading joins the three
-through it into one nested row.
+revisit that points to an equal response) and metadata.  The records name each
+other in ``WARC-Concurrent-To``: here request and metadata name the response, in
+other archives the response may name its request or metadata name the request.
+Reading follows the links either way and joins the records into one nested row.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from typing import BinaryIO
 from urllib.parse import urlsplit
 
@@ -30,9 +32,11 @@ from moneyloom.sources.tables import read_table
 REVISIT_BYTES = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
-    "record_type string, record_id string, concurrent_to string, target_uri string, captured_at string, "
+    "record_type string, record_id string, concurrent_to array<string>, target_uri string, captured_at string, "
     "status int, payload_bytes long, payload_digest string, payload binary, fields map<string,string>"
 )
+_HTTP = re.compile(rb"HTTP/\S+ +(\d{3})\b")
+_LENGTH = re.compile(rb"(?i)\r\ncontent-length: *(\d+)")
 
 
 def _record(kind: str, record_id: str, headers: dict[str, str | None], block: bytes, stamp: str) -> bytes:
@@ -115,31 +119,43 @@ def parse_records(source: BinaryIO, payloads: bool = False) -> Iterator[tuple]:
             head = _headers(data)
             block = data.read(int(head["content-length"]))
             kind, status, size, digest, payload, fields = head["warc-type"], None, None, None, None, None
-            if kind in ("response", "revisit"):
+            if kind in ("response", "revisit") and (http := _HTTP.match(block)):
+                status = int(http[1])
                 top, _, body = block.partition(b"\r\n\r\n")
-                lines = top.decode("utf-8", "replace").split("\r\n")
-                status = int(lines[0].split()[1])
                 if kind == "response":
                     size, digest, payload = len(body), hashlib.sha1(body).hexdigest(), body if payloads else None
-                else:
-                    http = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-                    size = int(http["content-length"])
-                    digest = base64.b32decode(head["warc-payload-digest"].partition(":")[2]).hex()
-            elif kind == "metadata":
+                elif length := _LENGTH.search(top):
+                    size = int(length[1])
+            if kind == "revisit":
+                digest = _hex_digest(head.get("warc-payload-digest", ""))
+            if kind == "metadata":
                 fields = {k: v.strip() for k, _, v in (x.partition(":") for x in block.decode("utf-8", "replace").splitlines()) if k}
-            tied = head.get("warc-concurrent-to")
-            yield (kind, head["warc-record-id"].strip("<>"), tied and tied.strip("<>"), head.get("warc-target-uri"),
+            tied = [x.strip("<> ") for x in head.get("warc-concurrent-to", "").split("\n") if x]
+            yield (kind, head["warc-record-id"].strip("<>"), tied, head.get("warc-target-uri"),
                    head["warc-date"], status, size, digest, payload, fields)
 
 
 def _headers(data: BinaryIO) -> dict[str, str]:
-    found = {}
+    """Header fields by lower-case name; the values of a repeated field stand on lines of their own."""
+    found: dict[str, str] = {}
     while (line := data.readline().decode("utf-8", "replace").rstrip("\r\n")):
         name, _, value = line.partition(":")
-        found[name.lower()] = value.strip()
+        name, value = name.lower(), value.strip()
+        found[name] = f"{found[name]}\n{value}" if name in found else value
     return found
 
 
+def _hex_digest(labelled: str) -> str | None:
+    """A SHA-1 digest in hex, from its usual base 32 or from hex; null for other digests."""
+    name, _, value = labelled.partition(":")
+    if name.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    try:
+        return (base64.b32decode(value.upper()) if len(value) == 32 else bytes.fromhex(value)).hex()
+    except ValueError:
+        return None
+
+
 def read_records(listed: DataFrame, payloads: bool = False) -> DataFrame:
     """All records of the listed archives, each archive in a task of its own."""
     names = [c.split()[0] for c in re.sub(r"<.*?>", "", RECORDS).split(", ")]
@@ -164,17 +180,43 @@ def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=names).astype({"status": "Int32", "payload_bytes": "Int64"})
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row for each response or revisit, with its request and metadata where the archives hold them."""
-    main = records.where(F.col("record_type").isin("response", "revisit"))
-    main = main.select("record_id", F.struct("record_type", "target_uri", "captured_at", "status", "payload_bytes", "payload_digest", "payload").alias("response"))
+def _parts(records: DataFrame, main: DataFrame) -> DataFrame:
+    """Requests and metadata with the ``capture`` they belong to: the record id of its response or revisit."""
+    apart = records.where(F.col("record_type").isin("request", "metadata")).select("record_id", "record_type", "target_uri", "fields", "concurrent_to")
+    reached = main.select("record_id", "concurrent_to", F.col("record_id").alias("capture"))
+    named = F.explode(F.array_union(F.array("record_id"), F.coalesce("concurrent_to", F.array().cast("array<string>")))).alias("_id")
+    found: list[DataFrame] = []
+    # Each round reaches the records one link further away; archives written here need one.
+    while not found or not (apart.isEmpty() or reached.isEmpty()):
+        owners = reached.select(named, "capture").groupBy("_id").agg(F.min("capture").alias("capture"))
+        met = apart.select("*", named).join(owners, "_id")
+        values = [F.first(c).alias(c) for c in ("record_type", "target_uri", "fields", "concurrent_to")]
+        reached = T.stored(met.groupBy("record_id").agg(F.min("capture").alias("capture"), *values), "capture-parts")
+        found.append(reached)
+        apart = apart.join(reached, "record_id", "left_anti")
+    return reduce(DataFrame.unionByName, found)
+
 
-    def tied(kind: str, *columns: str) -> DataFrame:
-        rows = records.where(F.col("record_type") == kind)
-        return rows.select(F.col("concurrent_to").alias("record_id"), F.struct(*[F.col(c) for c in columns]).alias(kind))
+def assemble_captures(records: DataFrame) -> DataFrame:
+    """One nested row for each response or revisit, with its request and metadata where the archives hold them.
 
-    captures = main.join(tied("request", "record_id", "target_uri"), "record_id", "left")
-    return captures.join(tied("metadata", "record_id", "fields"), "record_id", "left")
+    Of several requests the one with the smallest record id is given.  Several
+    metadata records are merged, that with the smallest id first; where they
+    repeat a field the first value counts.  A request or metadata record that
+    names several captures goes to the one with the smallest id.  Responses that
+    aren't HTTP, such as name lookups, are no captures.
+    """
+    main = records.where("record_type = 'revisit' OR record_type = 'response' AND status IS NOT NULL")
+    parts = _parts(records, main)
+    request = F.when(F.col("record_type") == "request", F.struct("record_id", "target_uri"))
+    metadata = F.when(F.col("record_type") == "metadata", F.struct("record_id", F.map_entries("fields").alias("fields")))
+    parts = parts.groupBy(F.col("capture").alias("record_id")).agg(F.min(request).alias("request"), F.sort_array(F.collect_list(metadata)).alias("_metadata"))
+    merged = F.aggregate(
+        "_metadata", F.create_map().cast("map<string,string>"),
+        lambda held, more: F.map_concat(held, F.map_filter(F.map_from_entries(more["fields"]), lambda name, _: ~F.map_contains_key(held, name))))
+    parts = parts.select("record_id", "request", F.when(F.size("_metadata") > 0, F.struct(F.col("_metadata")[0]["record_id"].alias("record_id"), merged.alias("fields"))).alias("metadata"))
+    response = F.struct("record_type", "target_uri", "captured_at", "status", "payload_bytes", "payload_digest", "payload")
+    return main.select("record_id", response.alias("response")).join(parts, "record_id", "left")
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

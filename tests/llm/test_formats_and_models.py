@@ -85,6 +85,33 @@ def test_archives_round_trip(spark, scratch_dir):
         assert found[page_id] == ("revisit" if again else "response", "3" if again else None, None if again else data, len(data), hashlib.sha1(data).hexdigest())
 
 
+def _foreign_record(kind: str, name: str, tied: list[str], block: str, **more: str) -> bytes:
+    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{name}>", "WARC-Date: 2024-01-01T00:00:00Z", *[f"WARC-Concurrent-To: <urn:{t}>" for t in tied]]
+    head += [f"{k.replace('_', '-')}: {v}" for k, v in more.items()]
+    return gzip.compress("\r\n".join([*head, f"Content-Length: {len(block)}", "", block, "", ""]).encode())
+
+
+def test_archives_with_links_in_other_directions(spark, scratch_dir):
+    """Made-up records as other crawlers write them."""
+    page = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>a"
+    path = f"{scratch_dir}/other.warc.gz"
+    with open(path, "wb") as out:
+        out.write(b"".join([
+            _foreign_record("warcinfo", "w", [], "software: x\r\n"), _foreign_record("response", "dns", [], "20240101\r\na.example. 60 IN A 1.2.3.4", Content_Type="text/dns"),
+            _foreign_record("request", "q1", [], "GET / HTTP/1.1\r\n\r\n"), _foreign_record("response", "r1", ["q1"], page),
+            _foreign_record("metadata", "m1", ["q1"], "one: 1\r\nboth: first\r\n"), _foreign_record("metadata", "m2", ["r1", "q1"], "two: 2\r\nboth: second\r\n"),
+            _foreign_record("revisit", "r2", [], "", WARC_Payload_Digest="sha1:" + "A" * 32), _foreign_record("revisit", "r3", [], "", WARC_Payload_Digest="md5:00"),
+            _foreign_record("metadata", "alone", ["gone"], "x: y\r\n"),
+        ]))
+    records = web_archive.read_records(spark.createDataFrame([(path,)], "path string"))
+    found = {r.record_id: r for r in web_archive.assemble_captures(records).collect()}
+    assert sorted(found) == ["urn:r1", "urn:r2", "urn:r3"]
+    first = found["urn:r1"]
+    assert first.request.record_id == "urn:q1" and first.metadata.record_id == "urn:m1"
+    assert first.metadata.fields == {"one": "1", "two": "2", "both": "first"} and first.response.payload_bytes == 4
+    assert [(found[k].metadata, found[k].response.payload_digest) for k in ("urn:r2", "urn:r3")] == [(None, "0" * 40), (None, None)]
+
+
 def test_archive_records_can_be_read_one_by_one(spark, scratch_dir):
     listed = web_archive.write_archives(spark.createDataFrame([(1, "http://a.example/", "<p>a")], "page_id long, url string, html string"), scratch_dir)
     with open(listed.first().path, "rb") as archive:
