@@ -47,9 +47,11 @@ def interleave_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 23, ide
     }).drop("_bucket", "_before", "_of", "_rank")
 
     # A source has a known number of ranks below each range's start, so the ranges' places follow from its size.
-    edges = counts.select("_of", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("_part"))
+    # Sources of one size count together: n rows have sources of at most sqrt(2n) sizes, so this table stays below 1.5 n rows.
+    sizes = counts.groupBy("_of").agg(F.count("*").alias("_sources"))
+    edges = sizes.select("_of", "_sources", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("_part"))
     below = F.expr(f"greatest((2 * _part * _of + {buckets - 1}) div {2 * buckets}, 0L)")
-    places = T.stored(edges.groupBy("_part").agg(F.sum(below).alias("_start")), "shard-places")
+    places = T.stored(edges.groupBy("_part").agg(F.sum(below * F.col("_sources")).alias("_start")), "shard-places")
 
     in_part = Window.partitionBy("_part").orderBy("_fraction", "_key", "_order")
     placed = ranked.join(places, "_part").withColumn("_place", F.col("_start") + F.row_number().over(in_part) - 1)
