@@ -3,7 +3,9 @@
 1. Each text becomes its set of five-word shingles and 252 minima of hashed
    shingles.  Bands of minima propose candidates; of each minimum only two
    mixed bits are kept, packed into 64 bytes.
-2. Texts with equal sets count once.  Candidates are gathered into groups.
+2. Texts with equal sets count once.  Texts that share a band and whose packed
+   signatures don't rule them out are gathered into groups, so that chance hits
+   don't chain unlike texts together.
 3. Within a group, packed signatures are compared by counting bits, corrected
    for chance agreement; pairs near the threshold or above are confirmed on their
    full sets.  Large groups are dealt out as pairs of blocks.
@@ -32,7 +34,7 @@ MINIMA = BANDS * BAND_ROWS
 BITS = 2
 #: Pairs whose estimate lies this far below the threshold are not confirmed: five standard errors.
 MARGIN = 0.15
-#: Fewest texts in a block of a candidate group.
+#: Fewest texts in a block of a candidate group; bands that at most so many texts share are checked before groups form.
 LEAST_BLOCK = 100
 
 _RANDOM = np.random.default_rng(20_011)
@@ -105,6 +107,17 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["doc_id", "_row", "n_shingles", "_set", "_bands", "_bits"])
 
 
+def alike(ids: np.ndarray, bits: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+    """Links between texts whose signatures may reach a similarity; as ``linked``, no more than join them."""
+    of = np.arange(len(ids))
+    for one in range(len(ids) - 1):
+        others = one + 1 + np.flatnonzero(estimated_similarity(bits[one], bits[one + 1 :]) >= least)
+        for other in others:
+            if of[other] != of[one]:
+                of[of == of[other]] = of[one]
+                yield int(ids[one]), int(ids[other])
+
+
 def linked(ids: list[int], sets: list[np.ndarray], bits: np.ndarray, first: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links that join the texts of one block pair; not one for every similar pair, but no component is left in parts.
 
@@ -156,6 +169,33 @@ def _confirm(percent: int):
     return confirm
 
 
+def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all sets that may be similar to another one; ``sets`` has ``_set``, ``_bands`` and ``_bits``.
+
+    A band that more than ``LEAST_BLOCK`` sets share joins them all.
+    """
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for members in batch.column("_members"):
+                ids, bits = members.values.flatten()
+                signatures = np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(-1, 8)
+                found += alike(ids.to_numpy(), signatures, percent / 100 - MARGIN)
+            a, b = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    banded = sets.select("_set", F.explode("_bands").alias("_key"))
+    leaders = T.stored(banded.groupBy("_key").agg(F.min("_set").alias("a"), F.count("*").alias("_n")).where("_n > 1"), "band-leaders")
+    shared = T.stored(banded.join(leaders, "_key"), "shared-bands")
+    large = shared.where(F.col("_n") > LEAST_BLOCK).select("a", F.col("_set").alias("b"))
+    # Similar texts share many bands with the same others, and each such company is checked once.
+    small = shared.where(F.col("_n") <= LEAST_BLOCK).groupBy("_key").agg(F.sort_array(F.collect_list("_set")).alias("_sets"))
+    small = small.groupBy(F.xxhash64("_sets").alias("_band")).agg(F.first("_sets").alias("_sets"))
+    members = small.select("_band", F.explode("_sets").alias("_set")).join(sets.select("_set", "_bits"), "_set")
+    members = members.groupBy("_band").agg(F.collect_list(F.struct("_set", "_bits")).alias("_members"))
+    return connected_components(large.union(members.select("_members").mapInArrow(check, "a long, b long")))
+
+
 def _groups(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Stored signatures of all rows, and the representative and smallest id of each component of sets."""
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"), "text")
@@ -165,9 +205,7 @@ def _groups(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     own = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
     sets = signed.where("_set is not null").groupBy("_set").agg(F.min(own).alias("_own"), F.first("_bands").alias("_bands"), F.first("_bits").alias("_bits"))
     sets = T.stored(sets, "distinct-sets")
-    banded = sets.select("_set", F.explode("_bands").alias("_key"))
-    leaders = T.stored(banded.groupBy("_key").agg(F.min("_set").alias("a"), F.count("*").alias("_n")).where("_n > 1").drop("_n"), "band-leaders")
-    groups = connected_components(banded.join(leaders, "_key").select("a", F.col("_set").alias("b")))
+    groups = candidate_groups(sets, percent)
 
     # Blocks grow with the square root of a group, and so does the number of blocks that a text meets.
     counts = groups.groupBy("root").agg(F.count("*").alias("_n"))

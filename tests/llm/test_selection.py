@@ -138,6 +138,19 @@ def test_signatures_of_small_similar_sets_pass_the_check():
     assert near_duplicates.estimated_similarity(one, other).min() >= 0.8 - near_duplicates.MARGIN
 
 
+def test_bands_shared_by_chance_do_not_chain_unlike_texts(spark):
+    draw = np.random.default_rng(5)
+    unlike = [(k, [k, k + 1], draw.bytes(64)) for k in range(300)]
+    same = draw.bytes(64)
+    similar = [(1000 + k, [1000 + k, 1001 + k], same) for k in range(30)]
+    frequent = [(2000 + k, [5000], draw.bytes(64)) for k in range(near_duplicates.LEAST_BLOCK + 1)]
+    sets = spark.createDataFrame(unlike + similar + frequent, "_set long, _bands array<long>, _bits binary")
+    groups = defaultdict(set)
+    for row in near_duplicates.candidate_groups(sets, 80).collect():
+        groups[row.root].add(row.node)
+    assert sorted(map(sorted, groups.values())) == [[r[0] for r in similar], [r[0] for r in frequent]]
+
+
 def test_one_document_of_each_group_stays(spark):
     same = "this text stands here in several copies of itself"
     rows = [(3, same, "a"), (2, same, "b"), (2, same, "b"), (None, same, "c"), (4, "", "a"), (5, None, "a"), (6, "another text", "a")]
