@@ -143,3 +143,11 @@ def test_pension_job_keeps_older_outputs_of_keys_that_stop_qualifying(spark, sf0
     assert sorted({(r.holder_id, r.platform) for r in second.select("holder_id", "platform").collect()}) == keys
     old_rows = first.where((F.col("holder_id") == dropped[0]) & (F.col("platform") == dropped[1])).count()
     assert second.where((F.col("holder_id") == dropped[0]) & (F.col("platform") == dropped[1])).count() == old_rows
+
+
+def test_csv_of_one_large_task_is_cut_into_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 100)
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "concat('a\n', id) AS text")
+    csv_io.write_csv(rows, f"{scratch_dir}/csv")
+    assert len([f for f in os.listdir(f"{scratch_dir}/csv") if f.endswith(".csv")]) == 10
+    assert csv_io.read_csv(spark, f"{scratch_dir}/csv", rows.schema).exceptAll(rows).isEmpty()
