@@ -37,10 +37,23 @@ def ledger_with_repeats(typed: DataFrame) -> DataFrame:
     comes first in source order.  ``occurrence`` numbers its lines from 1.  Lines
     equal in file and number are copies and count once.
     """
+    # Inside a struct, nulls are equal to each other.
+    typed = typed.withColumn("_same", F.struct(*ledger.DEDUP_KEY))
+    rest = [c for c in typed.columns if c not in (*ledger.SOURCE_ORDER, *ledger.DEDUP_KEY, "_same")]
+    line = F.struct("file_name", "line_no")
+    found = materialize(typed.groupBy("_same").agg(
+        F.min(F.struct(*ledger.SOURCE_ORDER, *rest)).alias("_line"), (F.min(line) != F.max(line)).alias("_several")), "first-lines")
+    once = found.where("NOT _several").select("_same.*", "_line.*", F.lit(1).alias("occurrence"))
+    # Few transactions have several lines, and only theirs are compared.
+    several = typed.join(found.where("_several").select("_same"), ["_same"], "left_semi").drop("_same")
+    return once.unionByName(_fullest_files(several))
+
+
+def _fullest_files(typed: DataFrame) -> DataFrame:
+    """Each transaction's lines in the file that has most of them, numbered by ``occurrence``."""
     others = [c for c in typed.columns if c not in ("file_name", "line_no")]
     first = F.min(F.struct("landed_at", *[c for c in others if c != "landed_at"])).alias("_line")
     lines = typed.groupBy("file_name", "line_no").agg(first).select("file_name", "line_no", *[F.col(f"_line.{c}") for c in others])
-    # Inside a struct, nulls are equal to each other.
     lines = materialize(lines.withColumn("_same", F.struct(*ledger.DEDUP_KEY)), "ledger-lines")
     held = lines.groupBy("_same", "file_name").agg(F.count("*").alias("_n"), F.min(F.struct(*ledger.SOURCE_ORDER)).alias("_first"))
     fullest = held.groupBy("_same").agg(F.min(F.struct((-F.col("_n")).alias("n"), "_first")).getField("_first").getField("file_name").alias("file_name"))

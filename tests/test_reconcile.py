@@ -84,3 +84,11 @@ def test_transfers_equal_taking_the_closest_pair_first(spark):
         got = {(r.out_file_name, r.out_line_no, r.in_file_name, r.in_line_no) for r in found}
         assert got == _closest_first(sent, received, 72) and len(found) == len(got)
         assert all(r.sent_at <= r.received_at for r in found)
+
+
+def test_only_transactions_with_several_lines_are_compared(spark, monkeypatch):
+    compare, given = reconcile._fullest_files, []
+    monkeypatch.setattr(reconcile, "_fullest_files", lambda typed: given.append(typed) or compare(typed))
+    lines = [_line("a", 1, "once"), _line("a", 1, "once", 3), _line("a", 2, "twice"), _line("a", 3, "twice")]
+    rows = reconcile.ledger_with_repeats(ledger.type_statement_lines(spark.createDataFrame(lines, RAW))).collect()
+    assert len(rows) == 3 and {r.description for r in given[0].collect()} == {"twice"}
