@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from moneyloom.functions.categories import CategoryRule, categorize
 from moneyloom.functions.parsing import plain_decimal, statement_datetime
-from moneyloom.sources.layers import materialize_ranges
+from moneyloom.sources.layers import materialize, materialize_ranges
 
 ACCOUNT_KEYS = ("account_id", "currency")
 SOURCE_ORDER = ("landed_at", "file_name", "line_no")
@@ -87,22 +87,26 @@ def type_statement_lines(
     )
 
 
-def dedupe_transactions(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def dedupe_transactions(typed: DataFrame, carry: Sequence[str] = (), within: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """Keep the first line in source order per (account, currency, datetime, amount, description).
 
     Nulls in the key compare equal.  The survivor is chosen by an aggregate
     over a struct led by the source order, which Spark pre-aggregates per
-    partition before shuffling.
+    partition before shuffling.  ``within`` names further columns that follow from
+    the key: rows that already lie together by them and the key need no new
+    shuffle.  ``extra`` are aggregates over all lines of a transaction.
     """
     payload = ["running_balance", "transaction_type", *carry]
     first = F.min(F.struct(*[F.col(c) for c in (*SOURCE_ORDER, *payload)])).alias("first")
-    return typed.groupBy(*DEDUP_KEY).agg(first).select(
+    added = typed.select(*extra).columns if extra else []
+    return typed.groupBy(*DEDUP_KEY, *within).agg(first, *extra).select(
         "account_id", "currency", "datetime", "amount",
         F.col("first.running_balance").alias("running_balance"),
         F.col("first.transaction_type").alias("transaction_type"),
         "description",
         *[F.col(f"first.{c}").alias(c) for c in SOURCE_ORDER],
         *[F.col(f"first.{c}").alias(c) for c in carry],
+        *within, *added,
     )
 
 
@@ -120,17 +124,21 @@ def _bucket_sum(types: Sequence[str]) -> Column:
     return F.coalesce(F.sum(F.when(F.col("transaction_type").isin(*types), F.col("amount"))), F.lit(0).cast("decimal(18,4)"))
 
 
-def daily_totals(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
+def daily_totals(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS, extra: Sequence[Column] = ()) -> DataFrame:
     """Exact per-day figures of a ledger, in decimal, one row per active day.
 
     Columns: keys, ``date``, ``opening`` (first row's balance minus its amount),
     ``closing`` (last row's balance), ``transaction_count``, signed sums
     ``deposits_sum``, ``spend_sum`` and ``fees_sum``, and ``lowest_balance``.
-    Rows without a timestamp have no day and are left out.
+    Rows without a timestamp have no day and are left out.  ``extra`` are further
+    aggregates over a day.  A ``date`` that the rows have already is taken as it is.
     """
     require_first_column(cleansed, REQUIRED_CLEANSED_COLUMNS, "cleansed statement")
     order = [F.col("datetime"), *[F.col(c) for c in SOURCE_ORDER]]
-    dated = cleansed.where(F.col("datetime").isNotNull()).withColumn("date", F.to_date("datetime"))
+    dated = cleansed.where(F.col("datetime").isNotNull())
+    if "date" not in dated.columns:
+        dated = dated.withColumn("date", F.to_date("datetime"))
+    added = dated.select(*extra).columns if extra else []
     return dated.groupBy(*keys, "date").agg(
         F.min(F.struct(*order, (F.col("running_balance") - F.col("amount")).alias("v"))).alias("first"),
         F.max(F.struct(*order, F.col("running_balance").alias("v"))).alias("last"),
@@ -139,11 +147,12 @@ def daily_totals(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> Dat
         _bucket_sum(SPEND_TYPES).alias("spend_sum"),
         _bucket_sum(FEE_TYPES).alias("fees_sum"),
         F.min("running_balance").alias("lowest_balance"),
+        *extra,
     ).select(
         *keys, "date",
         F.col("first.v").alias("opening"),
         F.col("last.v").alias("closing"),
-        "transaction_count", "deposits_sum", "spend_sum", "fees_sum", "lowest_balance",
+        "transaction_count", "deposits_sum", "spend_sum", "fees_sum", "lowest_balance", *added,
     )
 
 
@@ -223,22 +232,40 @@ def _range_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def chronological_positions(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
     """Number each key's rows from 1 by datetime (nulls last), then source order.
 
-    Rows are numbered within each (range, key) and offset by the row count of
-    the key's earlier ranges, taken from a small per-range count table, so even
-    a key or a day holding a large share of the data is numbered by many tasks.
+    Rows are stored in sorted ranges, so even a key or a day holding a large share
+    of the data is numbered by many tasks.
+    """
+    return _positions(cleansed.repartitionByRange(*_time_order(keys)), keys)
+
+
+def chronological_ledger(typed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
+    """Typed lines to deduplicated transactions with their ``position``; see :func:`chronological_positions`.
+
+    Lines of one transaction share its time, so the ranges of the time order also
+    bring repeats together, and the lines are shuffled once for both.
+    """
+    ranged = typed.repartitionByRange(*[F.asc(k) for k in keys], F.asc_nulls_last("datetime"))
+    return _positions(dedupe_transactions(ranged), keys)
+
+
+def _time_order(keys: Sequence[str]) -> list[Column]:
+    return [*[F.asc(k) for k in keys], F.asc_nulls_last("datetime"), *[F.asc(c) for c in SOURCE_ORDER]]
+
+
+def _positions(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number rows that lie in ranges of keys and time.
+
+    Ids ascend by one within a range and key.  What they start from, and the rows
+    of the key's earlier ranges, come from a small table with a row for each.
     """
-    order = [F.asc_nulls_last("datetime"), *[F.asc(c) for c in SOURCE_ORDER]]
-    seg = _range_segments(cleansed, keys, order)
-    within = Window.partitionBy("_seg", *keys).orderBy(*order)
-    numbered = seg.withColumn("_pos", F.row_number().over(within))
-    per_seg = numbered.groupBy("_seg", *keys).agg(F.max("_pos").alias("_n"))
+    ordered = ranged.sortWithinPartitions(*_time_order(keys))
+    stored = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()), "ledger-ranges")
+    seg = stored.withColumn("_seg", F.shiftright("_id", 33))
+    per_seg = seg.groupBy("_seg", *keys).agg(F.min("_id").alias("_least"), F.count("*").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_seg.select("_seg", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        numbered.join(offsets, ["_seg", *keys])
-        .withColumn("position", (F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_seg", "_pos", "_offset")
-    )
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1 - F.col("_least")
+    shifts = materialize(per_seg.select("_seg", *keys, shift.alias("_shift")), "ledger-range-shifts")
+    return seg.join(shifts, ["_seg", *keys]).withColumn("position", F.col("_id") + F.col("_shift")).drop("_seg", "_id", "_shift")
 
 
 def balance_gaps(cleansed: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:

@@ -250,7 +250,7 @@ EXPORT_SCHEMA = (
 
 def chronological_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed transactions with an explicit position in time order per key."""
-    numbered = ledger.chronological_positions(cleansed_transactions(spark, data_dir))
+    numbered = ledger.chronological_ledger(ledger.type_statement_lines(_lines(spark, data_dir)))
     return numbered.select(
         "account_id", "currency", "position", "datetime", "amount", "running_balance",
         "transaction_type", "description", "landed_at", "file_name", "line_no",

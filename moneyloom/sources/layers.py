@@ -162,7 +162,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     stored rows instead of recomputing the plan.
     """
     path = fresh_run_dir(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -117,6 +117,16 @@ def test_positions_equal_one_window_per_key(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_lines_are_deduplicated_within_the_ranges_of_the_time_order(spark, monkeypatch):
+    stored, store = [], ledger.materialize
+    monkeypatch.setattr(ledger, "materialize", lambda df, purpose: stored.append(df) or store(df, purpose))
+    typed = ledger.type_statement_lines(_random_ledger(spark))
+    got = ledger.chronological_ledger(typed.union(typed))
+    assert stored[0]._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    want = ledger.chronological_positions(ledger.dedupe_transactions(typed))
+    assert sorted(got.select("file_name", "line_no", "account_id", "position").collect()) == sorted(want.select("file_name", "line_no", "account_id", "position").collect())
+
+
 def test_continuity_breaks_equal_one_window_per_key(spark):
     from pyspark.sql import Window
 
