@@ -100,12 +100,18 @@ def merge_batch(
 
 def _revised_days(fresh: DataFrame, earlier: DataFrame, revision: int) -> DataFrame:
     """Balances of the days that ``fresh`` lines touch, from these and all earlier lines."""
-    days = fresh.where(F.col("datetime").isNotNull()).select(*KEYS, "month", F.to_date("datetime").alias("date")).distinct()
+    dated = fresh.where(F.col("datetime").isNotNull())
+    # Stored, this list is mostly small enough for Spark to filter earlier lines without shuffling them.
+    touched = L.materialize(dated.select(*KEYS, "month").distinct(), "touched-months")
     # The touched months name the folders to read; there are no more of them than calendar months.
-    months = [r.month for r in days.select("month").distinct().collect()]
-    seen = earlier.where(F.col("month").isin(months)).withColumn("date", F.to_date("datetime"))
-    seen = seen.join(days, [*KEYS, "month", "date"], "left_semi").select(*fresh.columns)
-    totals = ledger.daily_totals(ledger.dedupe_transactions(fresh.where(F.col("datetime").isNotNull()).unionByName(seen).drop("month")))
+    months = [r.month for r in touched.select("month").distinct().collect()]
+    seen = earlier.where(F.col("month").isin(months)).join(touched, [*KEYS, "month"], "left_semi").select(*fresh.columns)
+    rows = dated.withColumn("_fresh", F.lit(True)).unionByName(seen.withColumn("_fresh", F.lit(False))).drop("month")
+    # Brought together by day once, lines are deduplicated and added up where they lie.
+    rows = rows.withColumn("date", F.to_date("datetime")).repartition(*KEYS, "date")
+    any_fresh = F.max("_fresh").alias("_fresh")
+    once = ledger.dedupe_transactions(rows, within=["date"], extra=[any_fresh])
+    totals = ledger.daily_totals(once, extra=[any_fresh]).where("_fresh")
     balances = ledger.daily_balances_from_totals(totals.withColumnRenamed("lowest_balance", "_lowest"), [*KEYS, "_lowest"])
     return balances.select(*DAILY_COLUMNS, F.col("_lowest").cast("double").alias("lowest_balance"), F.lit(revision).cast("bigint").alias("revision"))
 
@@ -127,9 +133,14 @@ def run_incremental(spark: SparkSession, lines: DataFrame, store: LedgerStore, u
     A file belongs to the window (``unit``) of its first landing.  The new lines
     are written once by window, so each batch reads its own files only.
     """
-    window = F.date_format(F.date_trunc(unit, F.min("landed_at")), "yyyyMMddHHmmss").alias("_window")
-    files = lines.groupBy("file_name").agg(window).join(consumed_files(spark, store), ["file_name"], "left_anti")
-    landed = store.log.write_part(lines.join(files, ["file_name"]).select(*lines.columns, "_window"), "landing", "_window")
+    lines = lines.select(*dict.fromkeys([*KEYS, *ledger.REQUIRED_RAW_COLUMNS, *ledger.SOURCE_ORDER]))
+    window = F.date_format(F.date_trunc(unit, "landed_at"), "yyyyMMddHHmmss")
+    fresh = lines.where("file_name IS NOT NULL").join(consumed_files(spark, store), ["file_name"], "left_anti")
+    # Most files land within one window, which each of their lines tells; only the others are looked up.
+    spans = fresh.groupBy("file_name").agg(F.min(window).alias("_first"), F.max(window).alias("_last"), F.count(window).alias("_told"), F.count("*").alias("_n"))
+    spread = L.materialize(spans.where("_first < _last OR _told < _n").select("file_name", "_first"), "spread-files")
+    placed = fresh.join(spread, ["file_name"], "left").select(*lines.columns, F.coalesce("_first", window).alias("_window"))
+    landed = store.log.write_part(placed, "landing", "_window")
     table = spark.read.schema(lines.withColumn("_window", F.lit("")).schema).parquet(landed)
     windows = [r[0] for r in table.select("_window").distinct().orderBy("_window").collect()]
     run = f"run-{uuid.uuid4().hex}"

@@ -70,10 +70,7 @@ class CommitLog:
     def write_part(self, df: DataFrame, name: str, *partition_by: str) -> str:
         """Write rows into a new folder and return its path; a commit makes it count."""
         path = f"{self.root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-        if partition_by:
-            # Brings the rows of a folder together, but splits what is large for one task.
-            df = df.hint("rebalance", *partition_by)
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").partitionBy(*partition_by).parquet(path)
         return path
 
     def _publish(self, spark: SparkSession, revision: int, live: list[tuple]) -> None:
@@ -118,7 +115,8 @@ class CommitLog:
 
 def _rows_at(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     if not paths:
-        return spark.createDataFrame([], schema)
+        # The limit tells the optimizer that there is nothing to join with.
+        return spark.createDataFrame([], schema).limit(0)
     # Each part is a table of its own, with partition folders below it.
     return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p) for p in paths])
 
