@@ -127,3 +127,16 @@ def test_a_landing_split_over_batches_and_replayed_counts_once(spark, scratch_di
     assert value() == [150.0]
     S.merge_landings(spark, scratch_dir, frame([("snapshots", 1, "20240301_000000", 2, "02/01/2024", "Other", "£1", None, None)]), ("Wahed",), 3)
     assert value() == []
+
+
+def test_each_part_of_a_batch_is_shuffled_once_at_most(spark, sf0001, scratch_dir, monkeypatch):
+    lines = spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet"))
+    write, shuffles = CommitLog.write_part, {}
+
+    def noting(self, df, name, *partition_by):
+        shuffles.setdefault(name, set()).add(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return write(self, df, name, *partition_by)
+
+    monkeypatch.setattr(CommitLog, "write_part", noting)
+    I.run_incremental(spark, lines, I.LedgerStore(f"{scratch_dir}/store"), unit="quarter")
+    assert (shuffles["landing"], shuffles["cleansed"], shuffles["daily"]) == ({0}, {1}, {1})
