@@ -73,3 +73,9 @@ def test_lines_are_numbered_alike_however_a_file_is_split(spark, scratch_dir):
             assert len(lines) == 6000 and all(r.line_no == int(r.amount) and r.file_name.endswith(f"{r.description[0]}.csv") for r in lines)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_files_that_share_a_folder_keep_their_own_names(spark, scratch_dir):
+    for name in ("jan.csv", "feb.csv"):
+        _write(f"{scratch_dir}/in/account_id=1", name, PLAIN)
+    assert {(r.account_id, r.file_name) for r in exports.exported_files(spark, f"{scratch_dir}/in").collect()} == {(1, "jan.csv"), (1, "feb.csv")}
