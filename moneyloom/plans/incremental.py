@@ -161,6 +161,12 @@ def read_daily(spark: SparkSession, store: LedgerStore) -> DataFrame:
     return _daily(spark, store).select(*DAILY_COLUMNS)
 
 
+def read_closes(spark: SparkSession, store: LedgerStore, accounts: DataFrame) -> DataFrame:
+    """Closing balances of the days of some accounts, in every ``revision``."""
+    days = store.log.read(spark, "daily", DAILY_SCHEMA).select(*KEYS, "date", "closing_balance", "revision")
+    return days.join(accounts, KEYS, "left_semi")
+
+
 def read_negative_days(spark: SparkSession, store: LedgerStore) -> DataFrame:
     """Standing overdraft alerts: days that currently close below zero."""
     return _daily(spark, store).where(F.col("closing_balance") < 0).select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moneyloom.plans.incremental import KEYS, LedgerStore, merge_batch, read_daily
+from moneyloom.plans.incremental import KEYS, LedgerStore, merge_batch, read_closes
 from moneyloom.sources import layers as L
 from moneyloom.sources.commits import CommitLog, Part, latest_rows
 from moneyloom.streaming.ledger import stream_name
@@ -38,18 +38,19 @@ def possible_alerts(daily: DataFrame, days: int = PATIENCE) -> DataFrame:
     with the next one.  'overdrawn' starts when the close falls below zero and
     ends with the first close at or above it; days without a close are skipped.
     """
-    due = F.date_add("since", days)
-    following = F.lead("date").over(Window.partitionBy(*KEYS).orderBy("date"))
-    silent = daily.select(*KEYS, F.lit("silent").alias("kind"), F.col("date").alias("since"), following.alias("ended_on"))
-
-    closes = daily.where("closing_balance IS NOT NULL").withColumn("_below", F.col("closing_balance") < 0)
-    before = F.lag("_below").over(Window.partitionBy(*KEYS).orderBy("date"))
+    account = Window.partitionBy(*KEYS)
+    below = F.col("closing_balance") < 0
+    before = F.last(below, ignorenulls=True).over(account.orderBy("date").rowsBetween(Window.unboundedPreceding, -1))
     # From the last day backwards, so that each day adds to a running minimum.
-    later = Window.partitionBy(*KEYS).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    recovered = F.min(F.when(~F.col("_below"), F.col("date"))).over(later)
-    overdrawn = closes.select(*KEYS, F.lit("overdrawn").alias("kind"), F.col("date").alias("since"), recovered.alias("ended_on"), "_below", before.alias("_before"))
-    overdrawn = overdrawn.where(F.col("_below") & ~F.coalesce("_before", F.lit(False))).drop("_below", "_before")
-    found = silent.union(overdrawn).withColumn("alert_date", due)
+    later = account.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    recovered = F.min(F.when(~below, F.col("date"))).over(later)
+    # Both kinds come from one pass, which brings the days of an account together once.
+    told = daily.select(*KEYS, "date", (below & ~F.coalesce(before, F.lit(False))).alias("_falls"),
+                        F.lead("date").over(account.orderBy("date")).alias("_next"), recovered.alias("_recovered"))
+    silent = F.struct(F.lit("silent").alias("kind"), F.col("_next").alias("ended_on"))
+    overdrawn = F.struct(F.lit("overdrawn").alias("kind"), F.col("_recovered").alias("ended_on"))
+    kinds = F.when(F.col("_falls"), F.array(silent, overdrawn)).otherwise(F.array(silent))
+    found = told.select(*KEYS, F.col("date").alias("since"), F.date_add("date", days).alias("alert_date"), F.inline(kinds))
     return found.where("ended_on IS NULL OR ended_on > alert_date").select(*ALERT_COLUMNS)
 
 
@@ -81,10 +82,10 @@ def watch_batch(spark: SparkSession, store: LedgerStore, lines: DataFrame, batch
     log = _watch_log(store)
     revision = log.next_revision(spark)
     stamp = F.lit(revision).cast("bigint").alias("revision")
-    daily = L.materialize(read_daily(spark, store).join(lines.select(*KEYS).distinct(), KEYS, "left_semi"), "watched-days")
+    closes = read_closes(spark, store, L.materialize(lines.select(*KEYS).distinct(), "watched-accounts"))
     parts = {
-        "accounts": log.write_part(daily.groupBy(*KEYS).agg(F.max("date").alias("latest")).select("*", stamp), "accounts"),
-        "alerts": log.write_part(possible_alerts(daily, days).select("*", stamp), "alerts"),
+        "accounts": log.write_part(closes.groupBy(*KEYS).agg(F.max("date").alias("latest")).select("*", stamp), "accounts"),
+        "alerts": log.write_part(possible_alerts(latest_rows(closes.repartition(*KEYS), [*KEYS, "date"]), days).select("*", stamp), "alerts"),
     }
     old = [log.read(spark, name, schema, without=batch) for name, schema in (("accounts", ACCOUNTS), ("alerts", ALERTS))]
     new = [table.unionByName(spark.read.schema(table.schema).parquet(parts[name])) for name, table in zip(("accounts", "alerts"), old, strict=True)]
