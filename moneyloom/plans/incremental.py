@@ -134,11 +134,14 @@ def run_incremental(spark: SparkSession, lines: DataFrame, store: LedgerStore, u
     are written once by window, so each batch reads its own files only.
     """
     lines = lines.select(*dict.fromkeys([*KEYS, *ledger.REQUIRED_RAW_COLUMNS, *ledger.SOURCE_ORDER]))
-    window = F.date_format(F.date_trunc(unit, "landed_at"), "yyyyMMddHHmmss")
+    start = F.date_trunc(unit, "landed_at")
+    window = F.date_format(start, "yyyyMMddHHmmss")
     fresh = lines.where("file_name IS NOT NULL").join(consumed_files(spark, store), ["file_name"], "left_anti")
     # Most files land within one window, which each of their lines tells; only the others are looked up.
-    spans = fresh.groupBy("file_name").agg(F.min(window).alias("_first"), F.max(window).alias("_last"), F.count(window).alias("_told"), F.count("*").alias("_n"))
-    spread = L.materialize(spans.where("_first < _last OR _told < _n").select("file_name", "_first"), "spread-files")
+    # Times, unlike their texts, are compared without sorting the lines.
+    spans = fresh.groupBy("file_name").agg(F.min(start).alias("_first"), F.max(start).alias("_last"), F.count(start).alias("_told"), F.count("*").alias("_n"))
+    first = F.date_format("_first", "yyyyMMddHHmmss").alias("_first")
+    spread = L.materialize(spans.where("_first < _last OR _told < _n").select("file_name", first), "spread-files")
     placed = fresh.join(spread, ["file_name"], "left").select(*lines.columns, F.coalesce("_first", window).alias("_window"))
     landed = store.log.write_part(placed, "landing", "_window")
     table = spark.read.schema(lines.withColumn("_window", F.lit("")).schema).parquet(landed)
