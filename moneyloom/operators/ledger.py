@@ -93,13 +93,15 @@ def dedupe_transactions(typed: DataFrame, carry: Sequence[str] = (), within: Seq
     Nulls in the key compare equal.  The survivor is chosen by an aggregate
     over a struct led by the source order, which Spark pre-aggregates per
     partition before shuffling.  ``within`` names further columns that follow from
-    the key: rows that already lie together by them and the key need no new
-    shuffle.  ``extra`` are aggregates over all lines of a transaction.
+    the key: rows that already lie together by them and the account need no new
+    shuffle, and come out sorted by these.  ``extra`` are aggregates over all
+    lines of a transaction.
     """
     payload = ["running_balance", "transaction_type", *carry]
     first = F.min(F.struct(*[F.col(c) for c in (*SOURCE_ORDER, *payload)])).alias("first")
     added = typed.select(*extra).columns if extra else []
-    return typed.groupBy(*DEDUP_KEY, *within).agg(first, *extra).select(
+    rest = [c for c in DEDUP_KEY if c not in ACCOUNT_KEYS]
+    return typed.groupBy(*ACCOUNT_KEYS, *within, *rest).agg(first, *extra).select(
         "account_id", "currency", "datetime", "amount",
         F.col("first.running_balance").alias("running_balance"),
         F.col("first.transaction_type").alias("transaction_type"),

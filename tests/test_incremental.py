@@ -153,3 +153,17 @@ def test_landing_windows_of_files_are_found_without_sorting_lines(spark, sf0001,
     monkeypatch.setattr(I.L, "materialize", noting)
     I.run_incremental(spark, lines, I.LedgerStore(f"{scratch_dir}/store"), unit="year", refresh_daily=False)
     assert "HashAggregate" in plans["spread-files"] and "SortAggregate" not in plans["spread-files"]
+
+
+def test_lines_of_revised_days_are_sorted_once(spark, sf0001, scratch_dir, monkeypatch):
+    lines = spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet"))
+    write, sorts = CommitLog.write_part, []
+
+    def noting(self, df, name, *partition_by):
+        if name == "daily":
+            sorts.append(df._jdf.queryExecution().executedPlan().toString().count("- Sort ["))
+        return write(self, df, name, *partition_by)
+
+    monkeypatch.setattr(CommitLog, "write_part", noting)
+    I.merge_batch(spark, I.LedgerStore(f"{scratch_dir}/store"), lines, 0)
+    assert sorts == [1]
