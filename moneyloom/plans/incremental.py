@@ -21,6 +21,7 @@ The same ``merge_batch`` runs inside Structured Streaming's ``foreachBatch``
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,12 +157,14 @@ def read_cleansed(spark: SparkSession, store: LedgerStore) -> DataFrame:
     return ledger.dedupe_transactions(_lines(spark, store).drop("month")).select(*ledger.CLEANSED_COLUMNS)
 
 
-def _daily(spark: SparkSession, store: LedgerStore) -> DataFrame:
-    return latest_rows(store.log.read(spark, "daily", DAILY_SCHEMA), [*KEYS, "date"])
+def _daily(spark: SparkSession, store: LedgerStore, figures: Sequence[str]) -> DataFrame:
+    """Each day's latest figures; only those asked for are shuffled."""
+    days = store.log.read(spark, "daily", DAILY_SCHEMA).select(*KEYS, "date", *figures, "revision")
+    return latest_rows(days, [*KEYS, "date"]).select(*KEYS, "date", *figures)
 
 
 def read_daily(spark: SparkSession, store: LedgerStore) -> DataFrame:
-    return _daily(spark, store).select(*DAILY_COLUMNS)
+    return _daily(spark, store, [c for c in DAILY_COLUMNS if c not in (*KEYS, "date")])
 
 
 def read_closes(spark: SparkSession, store: LedgerStore, accounts: DataFrame) -> DataFrame:
@@ -172,9 +175,7 @@ def read_closes(spark: SparkSession, store: LedgerStore, accounts: DataFrame) ->
 
 def read_negative_days(spark: SparkSession, store: LedgerStore) -> DataFrame:
     """Standing overdraft alerts: days that currently close below zero."""
-    return _daily(spark, store).where(F.col("closing_balance") < 0).select(
-        *KEYS, "date", "closing_balance", "lowest_balance", "transaction_count"
-    )
+    return _daily(spark, store, ["closing_balance", "lowest_balance", "transaction_count"]).where(F.col("closing_balance") < 0)
 
 
 def statement_incremental_merge(spark: SparkSession, data_dir: str, unit: str = "quarter") -> DataFrame:

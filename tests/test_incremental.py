@@ -167,3 +167,10 @@ def test_lines_of_revised_days_are_sorted_once(spark, sf0001, scratch_dir, monke
     monkeypatch.setattr(CommitLog, "write_part", noting)
     I.merge_batch(spark, I.LedgerStore(f"{scratch_dir}/store"), lines, 0)
     assert sorts == [1]
+
+
+def test_overdraft_alerts_shuffle_only_their_own_figures(spark, sf0001, scratch_dir):
+    store = I.LedgerStore(f"{scratch_dir}/store")
+    I.merge_batch(spark, store, spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet")).limit(50), 0)
+    plan = I.read_negative_days(spark, store)._jdf.queryExecution().executedPlan().toString()
+    assert "lowest_balance" in plan and "deposits" not in plan
