@@ -3,10 +3,10 @@
 Statement files arrive over time.  Each batch of whole files adds to a store
 instead of recomputing it (see ``moneyloom.sources.commits``):
 
-* A batch's typed lines, deduplicated among themselves, are written as new files
-  by transaction month.  Reading keeps, per transaction, the line first in source
-  order, so merging a line twice changes nothing and the result never depends on
-  how files were split into batches.
+* A batch's typed lines are written as they come, as new files by transaction
+  month.  Reading keeps, per transaction, the line first in source order, so
+  merging a line twice changes nothing and the result never depends on how files
+  were split into batches.
 * The (account, currency, date) days that a batch touches are recomputed from
   all lines seen so far and written as new revisions; readers take each day's
   latest one.  Other days are neither read nor written.
@@ -87,7 +87,8 @@ def merge_batch(
     """
     log = store.log
     revision = log.next_revision(spark)
-    typed = ledger.dedupe_transactions(ledger.type_statement_lines(lines)).select(*ledger.CLEANSED_COLUMNS)
+    # Whoever reads lines drops repeats over all batches, so doing it here as well would only shuffle the batch once more.
+    typed = ledger.type_statement_lines(lines).select(*ledger.CLEANSED_COLUMNS)
     parts = {
         "cleansed": log.write_part(typed.withColumn("month", F.date_format("datetime", "yyyy-MM")), "cleansed", "month"),
         "files": log.write_part(lines.select("file_name").distinct(), "files"),

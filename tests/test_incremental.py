@@ -139,20 +139,7 @@ def test_each_part_of_a_batch_is_shuffled_once_at_most(spark, sf0001, scratch_di
 
     monkeypatch.setattr(CommitLog, "write_part", noting)
     I.run_incremental(spark, lines, I.LedgerStore(f"{scratch_dir}/store"), unit="quarter")
-    assert (shuffles["landing"], shuffles["cleansed"], shuffles["daily"]) == ({0}, {1}, {1})
-
-
-def test_landing_windows_of_files_are_found_without_sorting_lines(spark, sf0001, scratch_dir, monkeypatch):
-    lines = spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet")).limit(50)
-    store_rows, plans = I.L.materialize, {}
-
-    def noting(df, purpose):
-        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
-        return store_rows(df, purpose)
-
-    monkeypatch.setattr(I.L, "materialize", noting)
-    I.run_incremental(spark, lines, I.LedgerStore(f"{scratch_dir}/store"), unit="year", refresh_daily=False)
-    assert "HashAggregate" in plans["spread-files"] and "SortAggregate" not in plans["spread-files"]
+    assert (shuffles["landing"], shuffles["cleansed"], shuffles["daily"]) == ({0}, {0}, {1})
 
 
 def test_lines_of_revised_days_are_sorted_once(spark, sf0001, scratch_dir, monkeypatch):
@@ -169,6 +156,19 @@ def test_lines_of_revised_days_are_sorted_once(spark, sf0001, scratch_dir, monke
     assert sorts == [1]
 
 
+def test_landing_windows_of_files_are_found_without_sorting_lines(spark, sf0001, scratch_dir, monkeypatch):
+    lines = spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet")).limit(50)
+    store_rows, plans = I.L.materialize, {}
+
+    def noting(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return store_rows(df, purpose)
+
+    monkeypatch.setattr(I.L, "materialize", noting)
+    I.run_incremental(spark, lines, I.LedgerStore(f"{scratch_dir}/store"), unit="year", refresh_daily=False)
+    assert "HashAggregate" in plans["spread-files"] and "SortAggregate" not in plans["spread-files"]
+
+
 def test_overdraft_alerts_shuffle_only_their_own_figures(spark, sf0001, scratch_dir):
     store = I.LedgerStore(f"{scratch_dir}/store")
     I.merge_batch(spark, store, spark.read.parquet(os.path.join(sf0001, "statement_lines.parquet")).limit(50), 0)
